@@ -1,0 +1,88 @@
+"""Joining observation points to ledger-derived rows when a few accounts are huge.
+
+A hub account can receive a tenth, or in the worst case a third, of all ledger
+rows. In a shuffle join on the account every row of that account lands in one
+task. ``split_hot_join`` therefore splits the join:
+
+* The **hot** accounts are the at most ``max_keys`` heaviest accounts holding at
+  least ``min_rows`` rows of the large side. Their observation points are
+  broadcast (at most ``max_keys`` accounts times the distinct observation days
+  of one account, a bounded calendar), and their large-side rows are joined
+  where they already sit, spread over every task of the large side.
+* Every other account goes through the ordinary shuffle join, whose
+  per-account size is below ``min_rows`` by definition.
+
+Both parts are joined exactly; together they give the rows of the plain inner
+join. Hot and cold accounts are disjoint, so per-point aggregates can be
+computed on each part and simply unioned.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+HOT_KEY = "__hot_acct"
+
+
+@dataclass(frozen=True)
+class SkewPolicy:
+    """When an account counts as hot.
+
+    ``min_rows``: rows of the large side an account needs to take the broadcast
+    path; ``None`` turns the split off. ``max_keys``: upper bound on the number
+    of hot accounts, which bounds the broadcast side.
+    """
+
+    min_rows: int | None = 2_000_000
+    max_keys: int = 1000
+
+
+DEFAULT_SKEW = SkewPolicy()
+NO_SPLIT = SkewPolicy(min_rows=None)
+
+
+def hot_keys(big: DataFrame, key: str, policy: SkewPolicy) -> DataFrame:
+    """At most ``policy.max_keys`` values of ``key`` with at least ``policy.min_rows`` rows."""
+    return (
+        big.where(F.col(key).isNotNull())
+        .groupBy(F.col(key).alias(HOT_KEY))
+        .agg(F.count(F.lit(1)).alias("__rows"))
+        .where(F.col("__rows") >= F.lit(policy.min_rows))
+        .orderBy(F.desc("__rows"), F.asc(HOT_KEY))
+        .limit(policy.max_keys)
+        .select(HOT_KEY)
+    )
+
+
+def split_hot_join(
+    big: DataFrame,
+    big_key: str,
+    points: DataFrame,
+    condition: Callable[[DataFrame, DataFrame], Column],
+    policy: SkewPolicy = DEFAULT_SKEW,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Inner join ``big`` to ``points`` on ``big[big_key] == points.acct`` and ``condition``.
+
+    ``condition(big, points)`` adds the non-equi part (a day range). ``finish``
+    is applied to each part before the union, typically a per-point
+    aggregation; it must not mix rows of different accounts.
+    """
+    finish = finish or (lambda df: df)
+
+    def joined(b: DataFrame, p: DataFrame) -> DataFrame:
+        return b.join(p, (b[big_key] == p["acct"]) & condition(b, p), "inner")
+
+    if policy.min_rows is None:
+        return finish(joined(big, points))
+
+    hot = F.broadcast(hot_keys(big, big_key, policy))
+    cold_big = big.join(hot, big[big_key] == hot[HOT_KEY], "left_anti")
+    cold_points = points.join(hot, points["acct"] == hot[HOT_KEY], "left_anti")
+    hot_big = big.join(hot, big[big_key] == hot[HOT_KEY], "left_semi")
+    hot_points = F.broadcast(points.join(hot, points["acct"] == hot[HOT_KEY], "left_semi"))
+    return finish(joined(cold_big, cold_points)).unionByName(finish(joined(hot_big, hot_points)))

@@ -92,8 +92,16 @@ def interval_aggregates(hour_rows: DataFrame) -> DataFrame:
 
 
 def interval_features(flagged: DataFrame, points: DataFrame) -> DataFrame:
-    """Mean and CV of hour gaps between sent transfers, per point with an indexed transfer."""
-    return interval_aggregates(attach_to_points(hourly_outflow(flagged), points))
+    """Mean and CV of hour gaps between sent transfers, per point with any sent transfer.
+
+    A point whose transfers all lack an hour has no gap and gets 0 for both.
+    """
+    active = attach_to_points(daily_outflow(flagged), points).select(*KEY).distinct()
+    gaps = interval_aggregates(attach_to_points(hourly_outflow(flagged), points))
+    return active.join(gaps, list(KEY), "left").select(
+        *KEY,
+        *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("avg_interval_out_30d", "cv_interval_out_30d")],
+    )
 
 
 def concentration_aggregates(pair_rows: DataFrame) -> DataFrame:

@@ -117,7 +117,7 @@ def threshold_f1_curve(
     from a running sum over that small table. ``f1 = 2tp / (2tp + fp + fn)``,
     0 when undefined.
     """
-    grid = list(thresholds) if thresholds is not None else threshold_grid()
+    grid = sorted(float(t) for t in thresholds) if thresholds is not None else threshold_grid()
     spark = scored.sparkSession
     score = F.col(score_col).cast("double")
     below = sum((F.when(score > F.lit(float(t)), F.lit(1)).otherwise(F.lit(0)) for t in grid), F.lit(0))

@@ -1,0 +1,52 @@
+"""The hot-account split gives the same rows as a plain join and keeps hot rows in place."""
+
+from ledgerwatch.operators.lookback import incoming_lookback_join, outgoing_lookback_join
+from ledgerwatch.operators.ledger import prepare_ledger
+from ledgerwatch.operators.skew import SkewPolicy, hot_keys
+from ledgerwatch.plans.features import key_features
+from tests.ledgers import ledger
+
+PLAIN = SkewPolicy(min_rows=None)
+SPLIT = SkewPolicy(min_rows=50, max_keys=2)
+
+
+def _hub_ledger(spark):
+    """Made-up ledger where one hub receives most rows and two accounts are busy payers."""
+    rows = []
+    for i in range(400):
+        rows.append((f"S{i % 37}", "02", "HUB", "01", "N", float(i % 13), 1 + i % 60, f"{i % 24:02d}:00:00", "TWD"))
+    for i in range(120):
+        rows.append(("HUB", "01", f"R{i % 9}", "02", "N", 5.0, 1 + i % 60, "03:00:00", "USD"))
+        rows.append(("S1", "02", None, None, "UNK", 7.0, 1 + i % 60, None, "TWD"))
+    return ledger(spark, rows)
+
+
+def _points(spark):
+    keys = [("HUB", 61), ("HUB", 30), ("S1", 61), ("S2", 45), ("R3", 61), ("NONE", 61)]
+    return spark.createDataFrame(keys, "acct string, event_date long")
+
+
+def _bag(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+def test_hot_keys_are_bounded(spark):
+    tx = _hub_ledger(spark)
+    hot = [r[0] for r in hot_keys(tx, "to_acct", SkewPolicy(min_rows=1, max_keys=2)).collect()]
+    assert len(hot) == 2 and hot[0] == "HUB"
+
+
+def test_split_join_equals_plain_join(spark):
+    tx, pts = _hub_ledger(spark), _points(spark)
+    for join in (outgoing_lookback_join, incoming_lookback_join):
+        assert _bag(join(tx, pts, policy=SPLIT)) == _bag(join(tx, pts, policy=PLAIN))
+
+
+def test_split_features_equal_plain_features(spark):
+    flagged, pts = prepare_ledger(_hub_ledger(spark)), _points(spark)
+    assert _bag(key_features(flagged, pts, SPLIT)) == _bag(key_features(flagged, pts, PLAIN))
+
+
+def test_hot_part_is_a_broadcast_join(spark):
+    plan = incoming_lookback_join(_hub_ledger(spark), _points(spark), policy=SPLIT)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.functions import EPSILON
 from ledgerwatch.operators.lookback import LOOKBACK_DAYS, in_window
 from ledgerwatch.operators.skew import DEFAULT_SKEW, NO_SPLIT, SkewPolicy, split_hot_join
 from ledgerwatch.operators.summaries import (
@@ -87,11 +88,14 @@ def _share_within(flag_col: str, days: int) -> Column:
     return _share(_sum_within(flag_col, days), _sum_within("n", days))
 
 
-def distinct_counterparties(pair_rows: DataFrame, prefix: str) -> DataFrame:
-    """Distinct counterparties over 30 and 7 days from counterparty-day rows with ``d``.
+def counterparty_aggregates(pair_rows: DataFrame, prefix: str) -> DataFrame:
+    """Distinct counterparties (30 and 7 days) and count concentration, from counterparty-day rows.
 
-    First reduce to one row per (point, counterparty), then count per point:
-    no ``count(DISTINCT)``, so no expand step and no extra exchanges.
+    First reduce to one row per (point, counterparty), then aggregate per
+    point: no ``count(DISTINCT)``, so no expand step and no extra exchanges.
+    With ``c`` the transfers per counterparty and ``S`` their sum, the
+    Herfindahl index is ``sum(c^2) / (S + eps)^2`` and the top share
+    ``max(c) / (S + eps)``; a masked (null) counterparty is one counterparty.
     """
     per_cp = pair_rows.groupBy(*KEY, COUNTERPARTY).agg(
         F.sum("n").alias("c30"),
@@ -99,12 +103,15 @@ def distinct_counterparties(pair_rows: DataFrame, prefix: str) -> DataFrame:
         F.max(F.when(F.col("d") > 7, F.lit(1)).otherwise(F.lit(0))).alias("older"),
     )
     cp_null = F.col(COUNTERPARTY).isNull()
+    total = F.sum("c30").cast("double") + F.lit(EPSILON)
     return per_cp.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias(f"{prefix}_30d"),
         (
             F.count(F.when(~cp_null & (F.col("c7") > 0), F.lit(1)))
             + F.max(F.when((F.col("older") == 1) | cp_null, F.lit(1)).otherwise(F.lit(0)))
         ).cast("long").alias(f"{prefix}_7d"),
+        (F.sum(F.col("c30") * F.col("c30")).cast("double") / (total * total)).alias("hhi"),
+        (F.max("c30").cast("double") / total).alias("top_share"),
     )
 
 
@@ -129,6 +136,7 @@ def outflow_aggregates(daily_rows: DataFrame) -> DataFrame:
         _share_within("xbank_n", 7).alias("cross_bank_ratio_7d"),
         _count_within(1).alias("txn_cnt_out_1d"),
         _amount_within(1).alias("sum_out_1d"),
+        (F.max("n").cast("double") / (F.avg("n") + F.lit(EPSILON))).alias("burstiness_out_30d"),
     )
 
 
@@ -151,26 +159,41 @@ def inflow_aggregates(daily_rows: DataFrame) -> DataFrame:
     )
 
 
+def sent_side(flagged: DataFrame, points: DataFrame, policy: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
+    """Everything about transfers sent 1 to 30 days before each point, from two joins.
+
+    The daily summary gives counts, amounts, flag shares and burstiness; the
+    payee-day summary gives distinct payees, ``hhi_out_30d`` and
+    ``max_share_out_30d``. One row per point that sent anything.
+    """
+    amounts = outflow_aggregates(attach_to_points(daily_outflow(flagged), points))
+    payees = attach_to_points(
+        payee_days(flagged), points, policy=policy, finish=lambda rows: counterparty_aggregates(rows, "unique_to")
+    ).withColumnRenamed("hhi", "hhi_out_30d").withColumnRenamed("top_share", "max_share_out_30d")
+    return amounts.join(payees, list(KEY), "inner")
+
+
+def received_side(flagged: DataFrame, points: DataFrame, policy: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
+    """Everything about transfers received 1 to 30 days before each point."""
+    amounts = inflow_aggregates(attach_to_points(daily_inflow(flagged), points))
+    payers = attach_to_points(
+        payer_days(flagged), points, policy=policy, finish=lambda rows: counterparty_aggregates(rows, "unique_from")
+    ).drop("hhi", "top_share")
+    return amounts.join(payers, list(KEY), "inner")
+
+
 def outflow_features(
     flagged: DataFrame, points: DataFrame, policy: SkewPolicy = DEFAULT_SKEW
 ) -> DataFrame:
     """19 features of transfers sent 1 to 30 days before each point."""
-    amounts = outflow_aggregates(attach_to_points(daily_outflow(flagged), points))
-    distinct = attach_to_points(
-        payee_days(flagged), points, policy=policy, finish=lambda rows: distinct_counterparties(rows, "unique_to")
-    )
-    return amounts.join(distinct, list(KEY), "inner").select(*KEY, *OUTFLOW_COLUMNS)
+    return sent_side(flagged, points, policy).select(*KEY, *OUTFLOW_COLUMNS)
 
 
 def inflow_features(
     flagged: DataFrame, points: DataFrame, policy: SkewPolicy = DEFAULT_SKEW
 ) -> DataFrame:
     """14 features of transfers received 1 to 30 days before each point."""
-    amounts = inflow_aggregates(attach_to_points(daily_inflow(flagged), points))
-    distinct = attach_to_points(
-        payer_days(flagged), points, policy=policy, finish=lambda rows: distinct_counterparties(rows, "unique_from")
-    )
-    return amounts.join(distinct, list(KEY), "inner").select(*KEY, *INFLOW_COLUMNS)
+    return received_side(flagged, points, policy).select(*KEY, *INFLOW_COLUMNS)
 
 
 def sent_amounts_by_window(flagged: DataFrame, points: DataFrame) -> DataFrame:

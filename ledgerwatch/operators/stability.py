@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions import EPSILON, guarded_ratio
-from ledgerwatch.operators.flows import attach_to_points
+from ledgerwatch.operators.flows import attach_to_points, sent_side
 from ledgerwatch.operators.lookback import LOOKBACK_DAYS, in_window
 from ledgerwatch.operators.skew import DEFAULT_SKEW, SkewPolicy, split_hot_join
-from ledgerwatch.operators.summaries import COUNTERPARTY, daily_outflow, hourly_outflow, payee_days
+from ledgerwatch.operators.summaries import daily_outflow, hourly_outflow
 
 KEY = ("acct", "event_date")
 STABILITY_COLUMNS = (
@@ -91,62 +91,47 @@ def interval_aggregates(hour_rows: DataFrame) -> DataFrame:
     )
 
 
+def interval_gaps(flagged: DataFrame, points: DataFrame) -> DataFrame:
+    """Mean and CV of hour gaps, per point with at least one sent transfer that has an hour."""
+    return interval_aggregates(attach_to_points(hourly_outflow(flagged), points))
+
+
 def interval_features(flagged: DataFrame, points: DataFrame) -> DataFrame:
     """Mean and CV of hour gaps between sent transfers, per point with any sent transfer.
 
     A point whose transfers all lack an hour has no gap and gets 0 for both.
     """
     active = attach_to_points(daily_outflow(flagged), points).select(*KEY).distinct()
-    gaps = interval_aggregates(attach_to_points(hourly_outflow(flagged), points))
-    return active.join(gaps, list(KEY), "left").select(
+    return active.join(interval_gaps(flagged, points), list(KEY), "left").select(
         *KEY,
         *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("avg_interval_out_30d", "cv_interval_out_30d")],
     )
 
 
-def concentration_aggregates(pair_rows: DataFrame) -> DataFrame:
-    """Herfindahl index and top-payee share from counterparty-day rows of a point."""
-    per_payee = pair_rows.groupBy(*KEY, COUNTERPARTY).agg(F.sum("n").alias("c"))
-    per_point = per_payee.groupBy(*KEY).agg(
-        F.sum(F.col("c") * F.col("c")).alias("sq"), F.sum("c").alias("total"), F.max("c").alias("top")
-    )
-    total = F.col("total").cast("double") + F.lit(EPSILON)
-    return per_point.select(
-        *KEY,
-        (F.col("sq").cast("double") / (total * total)).alias("hhi_out_30d"),
-        (F.col("top").cast("double") / total).alias("max_share_out_30d"),
-    )
-
-
 def concentration_features(
     flagged: DataFrame, points: DataFrame, policy: SkewPolicy = DEFAULT_SKEW
 ) -> DataFrame:
     """Payee concentration of sent transfer counts, per point with a sent transfer."""
-    return attach_to_points(payee_days(flagged), points, policy=policy, finish=concentration_aggregates)
+    return sent_side(flagged, points, policy).select(*KEY, "hhi_out_30d", "max_share_out_30d")
 
 
-def burstiness_aggregates(daily_rows: DataFrame) -> DataFrame:
-    """Busiest day's count over the mean count of active days, from daily rows."""
-    per_point = daily_rows.groupBy(*KEY).agg(F.max("n").alias("top"), F.avg("n").alias("mean"))
+def burstiness_features(flagged: DataFrame, points: DataFrame) -> DataFrame:
+    """Busiest day's count over the mean count of active days, per point with a sent transfer."""
+    daily = attach_to_points(daily_outflow(flagged), points)
+    per_point = daily.groupBy(*KEY).agg(F.max("n").alias("top"), F.avg("n").alias("mean"))
     return per_point.select(*KEY, guarded_ratio("top", "mean").alias("burstiness_out_30d"))
 
 
-def burstiness_features(flagged: DataFrame, points: DataFrame) -> DataFrame:
-    return burstiness_aggregates(attach_to_points(daily_outflow(flagged), points))
+def stability_from(sent: DataFrame, intervals: DataFrame) -> DataFrame:
+    """The five stability features of the points in ``sent`` (see ``flows.sent_side``), zero-filled."""
+    joined = sent.select(*KEY, "hhi_out_30d", "max_share_out_30d", "burstiness_out_30d").join(
+        intervals, list(KEY), "left"
+    )
+    return joined.select(*KEY, *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in STABILITY_COLUMNS])
 
 
 def stability_features(
     flagged: DataFrame, points: DataFrame, policy: SkewPolicy = DEFAULT_SKEW
 ) -> DataFrame:
     """The five stability features for every point with a sent transfer, zero-filled."""
-    daily = attach_to_points(daily_outflow(flagged), points)
-    active = daily.select(*KEY).distinct()
-    parts = [
-        interval_features(flagged, points),
-        concentration_features(flagged, points, policy),
-        burstiness_aggregates(daily),
-    ]
-    out = active
-    for part in parts:
-        out = out.join(part, list(KEY), "left")
-    return out.select(*KEY, *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in STABILITY_COLUMNS])
+    return stability_from(sent_side(flagged, points, policy), interval_gaps(flagged, points))

@@ -22,7 +22,7 @@ from ledgerwatch.operators.derived import (
     add_relative,
     population_means,
 )
-from ledgerwatch.operators.flows import INFLOW_COLUMNS, OUTFLOW_COLUMNS, inflow_features, outflow_features
+from ledgerwatch.operators.flows import INFLOW_COLUMNS, OUTFLOW_COLUMNS, received_side, sent_side
 from ledgerwatch.operators.graph import GRAPH_COLUMNS, graph_features
 from ledgerwatch.operators.history import HISTORY_COLUMNS, history_features
 from ledgerwatch.operators.ledger import horizon_value, prepare_ledger
@@ -33,7 +33,7 @@ from ledgerwatch.operators.observations import (
     training_observations,
 )
 from ledgerwatch.operators.skew import DEFAULT_SKEW, SkewPolicy
-from ledgerwatch.operators.stability import STABILITY_COLUMNS, stability_features
+from ledgerwatch.operators.stability import STABILITY_COLUMNS, interval_gaps, stability_from
 
 KEY = ("acct", "event_date")
 POINT_COLUMNS = ("acct", "event_date", "label")
@@ -66,11 +66,12 @@ def assemble_features(
     ``keys`` holds distinct ``(acct, event_date)``. Graph features join on the
     account alone.
     """
+    sent = sent_side(flagged, keys, policy)
     per_key = [
-        outflow_features(flagged, keys, policy),
-        inflow_features(flagged, keys, policy),
+        sent.select(*KEY, *OUTFLOW_COLUMNS),
+        received_side(flagged, keys, policy).select(*KEY, *INFLOW_COLUMNS),
         history_features(flagged, keys),
-        stability_features(flagged, keys, policy),
+        stability_from(sent, interval_gaps(flagged, keys)),
     ]
     out = keys.select(*KEY)
     for part in per_key:

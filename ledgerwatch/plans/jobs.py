@@ -57,14 +57,13 @@ from ledgerwatch.plans.features import feature_matrices as feature_matrices_op
 from ledgerwatch.plans.features import key_features
 from ledgerwatch.plans.model import BoostingParams, model_inputs as model_inputs_op
 from ledgerwatch.plans.scoring_run import (
-    alert_scoring_run as alert_scoring_run_op,
     checkpointed_matrices,
-    cross_validation_of,
     final_model_summary,
     train_and_flag as train_and_flag_op,
 )
-from ledgerwatch.operators.ranking import threshold_f1_curve
+from ledgerwatch.operators.ranking import ordered_decisions, threshold_f1_curve
 from ledgerwatch.session import ensure_checkpoint_dir
+from ledgerwatch.sources.decisions import read_decisions, write_decisions
 from ledgerwatch.sources.tables import load_inputs
 
 REPORT_DECIMALS = 6
@@ -348,37 +347,50 @@ def fold_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # The learner.
+#
+# Cross-validation and the final fit are by far the most expensive steps, and
+# several reports read the same fitted run. Within one Spark application the
+# run for a data folder is therefore computed once and shared; the checkpointed
+# matrices it reads stay valid for the life of the application.
+_RUNS: dict[tuple, object] = {}
 
-def _cross_validation(spark: SparkSession, data_dir: str, params: BoostingParams):
-    inputs = _Inputs(spark, data_dir)
-    ensure_checkpoint_dir(spark)
-    matrices = checkpointed_matrices(inputs.ledger, inputs.alerts, inputs.candidates)
-    return matrices, cross_validation_of(matrices, params)
+
+def _run_key(spark: SparkSession, data_dir: str, what: str) -> tuple:
+    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), what)
+
+
+def _cross_validation(spark: SparkSession, data_dir: str):
+    """The folder's cross-validation, taken from its full run.
+
+    The final fit runs concurrently with the fold refits, so computing the
+    full run here costs little more than the cross-validation alone.
+    """
+    return _trained(spark, data_dir).cross_validation
+
+
+def _trained(spark: SparkSession, data_dir: str):
+    key = _run_key(spark, data_dir, "trained")
+    if key not in _RUNS:
+        inputs = _Inputs(spark, data_dir)
+        ensure_checkpoint_dir(spark)
+        matrices = checkpointed_matrices(inputs.ledger, inputs.alerts, inputs.candidates)
+        _RUNS[key] = train_and_flag_op(matrices, BoostingParams())
+    return _RUNS[key]
 
 
 def fold_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best round of each fold model under the patience rule."""
-    _, (_, cv) = _cross_validation(spark, data_dir, BoostingParams())
-    rows = [(f.fold, f.best_iteration) for f in cv.folds]
+    rows = [(f.fold, f.best_iteration) for f in _cross_validation(spark, data_dir).folds]
     return spark.createDataFrame(rows, "fold INT, best_iteration INT")
 
 
 def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, (_, cv) = _cross_validation(spark, data_dir, BoostingParams())
-    return rounded(cv.out_of_fold)
+    return rounded(_cross_validation(spark, data_dir).out_of_fold)
 
 
 def cross_validated_f1_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    params = BoostingParams()
-    _, (_, cv) = _cross_validation(spark, data_dir, params)
-    return rounded(threshold_f1_curve(cv.out_of_fold, params.thresholds))
-
-
-def _trained(spark: SparkSession, data_dir: str):
-    inputs = _Inputs(spark, data_dir)
-    ensure_checkpoint_dir(spark)
-    matrices = checkpointed_matrices(inputs.ledger, inputs.alerts, inputs.candidates)
-    return train_and_flag_op(matrices, BoostingParams())
+    cv = _cross_validation(spark, data_dir)
+    return rounded(threshold_f1_curve(cv.out_of_fold, BoostingParams().thresholds))
 
 
 def final_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -396,7 +408,8 @@ def train_and_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job; decisions go to a fresh folder under the session's checkpoint folder."""
-    inputs = _Inputs(spark, data_dir)
     output_dir = f"{ensure_checkpoint_dir(spark).rstrip('/')}/decisions-{uuid.uuid4().hex}"
-    return alert_scoring_run_op(inputs.ledger, inputs.alerts, inputs.candidates, output_dir)
+    trained = _trained(spark, data_dir)
+    write_decisions(ordered_decisions(trained.decisions, "label"), output_dir)
+    return read_decisions(spark, output_dir)
 

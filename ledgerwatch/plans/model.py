@@ -155,10 +155,18 @@ class FoldResult:
     model: GBTClassificationModel
 
 
-def fit_fold(train: DataFrame, valid: DataFrame, fold: int, params: BoostingParams) -> FoldResult:
-    """Fit one fold with the patience rule; the returned model stops at the best round."""
+def _fit_rows(train: DataFrame, params: BoostingParams) -> DataFrame:
     weighted, n_rows = _weighted(train, params.pu_alpha)
-    weighted = _sized(weighted, n_rows, params).persist()
+    return _sized(weighted, n_rows, params)
+
+
+def search_fold(train: DataFrame, valid: DataFrame, fold: int, params: BoostingParams) -> FoldResult:
+    """Find a fold's best round with the patience rule.
+
+    The returned model has ``rounds_fitted`` trees; it is already cut at the
+    best round only when ``best_iteration == rounds_fitted``.
+    """
+    weighted = _fit_rows(train, params).persist()
     # The validation loss is unweighted.
     valid_rows = valid.select("features", F.col("label").cast("double").alias("label_d"), F.lit(1.0).alias("weight"))
     valid_rows = valid_rows.persist()
@@ -169,16 +177,31 @@ def fit_fold(train: DataFrame, valid: DataFrame, fold: int, params: BoostingPara
             losses = model.evaluateEachIteration(valid_rows)
             best, fired = patience_best_round(losses, params.early_stopping_rounds)
             if fired or rounds >= params.n_estimators:
-                break
+                return FoldResult(fold=fold, best_iteration=best, rounds_fitted=rounds, model=model)
             rounds = params.n_estimators
-        if best < rounds:
-            model = _classifier(params, best).fit(weighted)
-        return FoldResult(fold=fold, best_iteration=best, rounds_fitted=rounds, model=model)
     finally:
         weighted.unpersist()
         valid_rows.unpersist()
 
 
+def fit_rounds(train: DataFrame, rounds: int, params: BoostingParams) -> GBTClassificationModel:
+    """Fit ``rounds`` trees on weighted ``train`` rows, with no validation set."""
+    weighted = _fit_rows(train.select("label", "features"), params).persist()
+    try:
+        return _classifier(params, rounds).fit(weighted)
+    finally:
+        weighted.unpersist()
+
+
+def fit_fold(train: DataFrame, valid: DataFrame, fold: int, params: BoostingParams) -> FoldResult:
+    """Search a fold and return its model cut at the best round."""
+    found = search_fold(train, valid, fold, params)
+    if found.best_iteration < found.rounds_fitted:
+        found.model = fit_rounds(train, found.best_iteration, params)
+        found.rounds_fitted = found.best_iteration
+    return found
+
+
 @dataclass
 class CrossValidation:
     folds: list[FoldResult]
@@ -201,45 +224,63 @@ def training_vectors(train_inputs: DataFrame, feature_cols: Sequence[str], param
     return vectors.checkpoint(eager=True)
 
 
-def cross_validate(vectors: DataFrame, params: BoostingParams) -> CrossValidation:
-    """Fold models and out-of-fold scores for every training row (see ``training_vectors``).
+def _parallel(tasks, workers: int):
+    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [f.result() for f in futures]
 
-    The folds are independent, so they are fitted concurrently from
-    ``params.parallel_folds`` driver threads, as ``CrossValidator`` does with
-    its ``parallelism``: each boosting round is a handful of small Spark jobs,
-    and running the folds side by side keeps the executors busy.
-    """
-    folds = [f for f in range(params.n_splits)]
 
-    def run(fold: int) -> FoldResult | None:
+def cross_validate(
+    vectors: DataFrame, params: BoostingParams, final: bool = False
+) -> tuple[CrossValidation, GBTClassificationModel | None, int]:
+    """Fold models, out-of-fold scores and, with ``final``, the refitted final model.
+
+    The folds are independent, so they are fitted concurrently from driver
+    threads, as ``CrossValidator`` does with its ``parallelism``: each boosting
+    round is a handful of small Spark jobs, and running fits side by side keeps
+    the executors busy. Phase one searches every fold's best round. Phase two
+    runs, again concurrently, the refits that cut a fold model at its best
+    round and the final fit with ``max(min_final_estimators, mean best)`` trees.
+    Returns the cross-validation, the final model (or None) and its tree count.
+    """
+    workers = params.parallel_folds
+    splits = []
+    for fold in range(params.n_splits):
         train = vectors.where(F.col("fold") != fold)
         valid = vectors.where(F.col("fold") == fold)
-        if valid.isEmpty() or train.isEmpty():
+        if not valid.isEmpty() and not train.isEmpty():
+            splits.append((fold, train, valid))
+    found = _parallel([lambda f=f, t=t, v=v: search_fold(t, v, f, params) for f, t, v in splits], workers)
+    final_rounds = final_tree_count([r.best_iteration for r in found], params.min_final_estimators)
+
+    def refit(result: FoldResult, train: DataFrame):
+        def task():
+            result.model = fit_rounds(train, result.best_iteration, params)
+            result.rounds_fitted = result.best_iteration
             return None
-        return fit_fold(train, valid, fold, params)
+        return task
+
+    tasks = [refit(r, t) for r, (_, t, _) in zip(found, splits) if r.best_iteration < r.rounds_fitted]
+    if final:
+        tasks.append(lambda: fit_rounds(vectors, final_rounds, params))
+    outcomes = _parallel(tasks, workers + 1)
+    final_model = outcomes[-1] if final else None
 
-    with ThreadPoolExecutor(max_workers=max(1, params.parallel_folds)) as pool:
-        results = [r for r in pool.map(run, folds) if r is not None]
     spark = vectors.sparkSession
     out_of_fold = spark.createDataFrame([], "acct STRING, event_date BIGINT, label BIGINT, fold INT, score DOUBLE")
-    for result in results:
+    for result in found:
         valid = vectors.where(F.col("fold") == result.fold)
         out_of_fold = out_of_fold.unionByName(
             result.model.transform(valid).select(
                 "acct", "event_date", "label", "fold", positive_probability().alias("score")
             )
         )
-    return CrossValidation(folds=results, out_of_fold=out_of_fold)
+    return CrossValidation(folds=found, out_of_fold=out_of_fold), final_model, final_rounds
 
 
 def fit_final(vectors: DataFrame, rounds: int, params: BoostingParams) -> GBTClassificationModel:
     """Refit on all training rows (see ``training_vectors``), no validation set, ``rounds`` trees."""
-    weighted, n_rows = _weighted(vectors.select("label", "features"), params.pu_alpha)
-    weighted = _sized(weighted, n_rows, params).persist()
-    try:
-        return _classifier(params, rounds).fit(weighted)
-    finally:
-        weighted.unpersist()
+    return fit_rounds(vectors, rounds, params)
 
 
 def score_accounts(

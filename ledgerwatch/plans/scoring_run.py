@@ -30,8 +30,6 @@ from ledgerwatch.plans.model import (
     BoostingParams,
     CrossValidation,
     cross_validate,
-    final_tree_count,
-    fit_final,
     model_inputs,
     score_accounts,
     training_vectors,
@@ -70,16 +68,17 @@ class TrainedScores:
 
 
 def cross_validation_of(matrices: FeatureMatrices, params: BoostingParams) -> tuple[DataFrame, CrossValidation]:
+    """Fold models and out-of-fold scores of the training matrix."""
     vectors = training_vectors(model_inputs(matrices.train, matrices.feature_cols), matrices.feature_cols, params)
-    return vectors, cross_validate(vectors, params)
+    cv, _, _ = cross_validate(vectors, params)
+    return vectors, cv
 
 
 def train_and_flag(matrices: FeatureMatrices, params: BoostingParams = BoostingParams()) -> TrainedScores:
     """Cross-validate, refit, score and flag; returns scores and ``(acct, score, label)`` decisions."""
-    vectors, cv = cross_validation_of(matrices, params)
+    vectors = training_vectors(model_inputs(matrices.train, matrices.feature_cols), matrices.feature_cols, params)
+    cv, final, rounds = cross_validate(vectors, params, final=True)
     curve = threshold_f1_curve(cv.out_of_fold, params.thresholds)
-    rounds = final_tree_count(cv.best_iterations, params.min_final_estimators)
-    final = fit_final(vectors, rounds, params)
     predict_inputs = model_inputs(matrices.predict, matrices.feature_cols).checkpoint(eager=True)
     scores = score_accounts(final, predict_inputs, matrices.feature_cols).checkpoint(eager=True)
     flagged = flag_top_fraction(scores, params.topk_pct, "score", "label")

@@ -5,10 +5,10 @@ counts, sums, maxima and flag shares; counterparty-day rows give the distinct
 counterparties. A point with no transfer in the direction and window gets no
 row here (the matrix assembly fills zeros).
 
-The 7-day distinct counts reproduce a quirk of the original features: rows
-older than 7 days (and rows with a masked counterparty) are counted as one
-extra, null, counterparty. An account whose only transfers in the window are 8
-to 30 days old therefore has ``unique_to_7d = 1``.
+By definition the 7-day distinct counts treat rows older than 7 days (and rows
+with a masked counterparty) as one extra, null, counterparty. An account whose
+only transfers in the window are 8 to 30 days old therefore has
+``unique_to_7d = 1``, and its 7-day diversity ratio is very large.
 """
 
 from __future__ import annotations

@@ -46,6 +46,7 @@ def before_point(rows: DataFrame, points: DataFrame):
 def _pairs(
     ledger: DataFrame, points: DataFrame, key: str, condition, policy: SkewPolicy
 ) -> DataFrame:
+    policy = policy.for_ledger(ledger)
     return split_hot_join(ledger, key, points.select("acct", "event_date"), condition, policy)
 
 

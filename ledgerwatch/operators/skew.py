@@ -40,6 +40,18 @@ class SkewPolicy:
     min_rows: int | None = 2_000_000
     max_keys: int = 1000
 
+    def for_ledger(self, ledger: DataFrame) -> "SkewPolicy":
+        """This policy, or no split when the whole ledger has fewer than ``min_rows`` rows.
+
+        Every account's share of a ledger-derived table is at most the ledger's
+        row count, so below ``min_rows`` no account can be hot and the plain
+        join is the same join. Counting rows reads only file metadata and a
+        minimal column.
+        """
+        if self.min_rows is None or ledger.count() >= self.min_rows:
+            return self
+        return SkewPolicy(min_rows=None, max_keys=self.max_keys)
+
 
 DEFAULT_SKEW = SkewPolicy()
 NO_SPLIT = SkewPolicy(min_rows=None)

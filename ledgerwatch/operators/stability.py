@@ -41,7 +41,7 @@ def transfer_gaps(flagged: DataFrame, points: DataFrame, policy: SkewPolicy = DE
     distinct hours, both bounded by the calendar, not by the transfer count.
     """
     rows = split_hot_join(
-        flagged, "from_acct", points.select(*KEY), in_window(LOOKBACK_DAYS), policy
+        flagged, "from_acct", points.select(*KEY), in_window(LOOKBACK_DAYS), policy.for_ledger(flagged)
     ).select(
         "acct", "event_date", "to_acct", "txn_date", "txn_amt",
         (F.col("txn_date") * 24 + F.col("txn_hour")).cast("long").alias("time_idx"),

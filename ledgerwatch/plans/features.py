@@ -66,6 +66,7 @@ def assemble_features(
     ``keys`` holds distinct ``(acct, event_date)``. Graph features join on the
     account alone.
     """
+    policy = policy.for_ledger(flagged)
     sent = sent_side(flagged, keys, policy)
     per_key = [
         sent.select(*KEY, *OUTFLOW_COLUMNS),

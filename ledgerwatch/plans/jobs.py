@@ -288,8 +288,10 @@ def night_self_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
 # Matrices.
 
 def _matrices(spark: SparkSession, data_dir: str):
+    """Both matrices over per-point features materialised once (they feed the rows and the means)."""
     inputs = _Inputs(spark, data_dir)
-    return feature_matrices_op(inputs.ledger, inputs.alerts, inputs.candidates)
+    ensure_checkpoint_dir(spark)
+    return checkpointed_matrices(inputs.ledger, inputs.alerts, inputs.candidates)
 
 
 def population_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,8 +301,9 @@ def population_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def relative_to_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four scaled columns for every distinct point, using the training means."""
     inputs = _Inputs(spark, data_dir)
-    matrices = _matrices(spark, data_dir)
-    per_key = key_features(inputs.flagged, inputs.keys)
+    ensure_checkpoint_dir(spark)
+    per_key = key_features(inputs.flagged, inputs.keys).checkpoint(eager=True)
+    matrices = feature_matrices_op(inputs.ledger, inputs.alerts, inputs.candidates, per_key=per_key)
     return rounded(derived.add_relative(per_key, matrices.means).select(*KEY, *derived.RELATIVE_COLUMNS))
 
 

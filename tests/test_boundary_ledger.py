@@ -29,3 +29,15 @@ def test_every_column_matches(spark, policy):
         for acct, want in zip(ACCOUNTS, expected):
             got = rows[acct][col]
             assert got == pytest.approx(want, abs=1e-6), (col, acct, got, want)
+
+
+def test_partitioning_and_row_order_do_not_matter(spark):
+    keys = spark.createDataFrame([(a, 40) for a in ACCOUNTS], "acct string, event_date long")
+    one = ledger(spark, BOUNDARY_LEDGER).coalesce(1)
+    shuffled = ledger(spark, list(reversed(BOUNDARY_LEDGER))).repartition(3)
+    a = {r["acct"]: r.asDict() for r in key_features(prepare_ledger(one), keys).collect()}
+    b = {r["acct"]: r.asDict() for r in key_features(prepare_ledger(shuffled), keys).collect()}
+    for acct in ACCOUNTS:
+        for col, value in a[acct].items():
+            other = b[acct][col]
+            assert value == other or abs(value - other) < 1e-9, (acct, col)

@@ -12,7 +12,7 @@ from ledgerwatch.plans.model import (
     numeric_feature,
     patience_best_round,
 )
-from ledgerwatch.plans.scoring_run import train_and_flag
+from ledgerwatch.plans.scoring_run import alert_scoring_run, train_and_flag
 from tests.ledgers import alerts, candidates, ledger
 
 
@@ -79,3 +79,17 @@ def test_model_inputs_have_62_columns(spark):
     assert len(matrices.train.columns) == 66 and matrices.train.columns == matrices.predict.columns
     inputs = model_inputs(matrices.predict, MODEL_FEATURES)
     assert inputs.columns[3:] == list(MODEL_FEATURES)
+
+
+def test_scoring_run_writes_sorted_decisions(spark, tmp_path):
+    tx, al, ca = _planted(spark)
+    params = BoostingParams(
+        n_estimators=6, min_final_estimators=3, early_stopping_rounds=2, first_fit_rounds=3,
+        max_depth=2, min_instances_per_node=2, learning_rate=0.3, n_splits=2,
+    )
+    out = str(tmp_path / "decisions")
+    back = alert_scoring_run(tx, al, ca, out, params=params)
+    rows = [tuple(r) for r in back.collect()]
+    accts = [a for a, _ in rows]
+    assert accts == sorted(accts) and len(accts) == len(set(accts)) == 42
+    assert {label for _, label in rows} <= {0, 1} and sum(label for _, label in rows) >= 2

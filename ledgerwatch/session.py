@@ -34,8 +34,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, the shared place for lineage cuts and outputs.
 
     On a cluster this comes from ``spark.checkpoint.dir`` (a shared file
-    system). Only when nothing is configured, as in local tests, a fresh local
-    folder is created and registered.
+    system) and must be set. Only a local session without one, as in tests,
+    gets a fresh local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -44,6 +44,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-    else:
+    elif sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerwatch-ckpt-"))
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
     return sc.getCheckpointDir()

@@ -193,15 +193,6 @@ def fit_rounds(train: DataFrame, rounds: int, params: BoostingParams) -> GBTClas
         weighted.unpersist()
 
 
-def fit_fold(train: DataFrame, valid: DataFrame, fold: int, params: BoostingParams) -> FoldResult:
-    """Search a fold and return its model cut at the best round."""
-    found = search_fold(train, valid, fold, params)
-    if found.best_iteration < found.rounds_fitted:
-        found.model = fit_rounds(train, found.best_iteration, params)
-        found.rounds_fitted = found.best_iteration
-    return found
-
-
 @dataclass
 class CrossValidation:
     folds: list[FoldResult]
@@ -278,11 +269,6 @@ def cross_validate(
     return CrossValidation(folds=found, out_of_fold=out_of_fold), final_model, final_rounds
 
 
-def fit_final(vectors: DataFrame, rounds: int, params: BoostingParams) -> GBTClassificationModel:
-    """Refit on all training rows (see ``training_vectors``), no validation set, ``rounds`` trees."""
-    return fit_rounds(vectors, rounds, params)
-
-
 def score_accounts(
     model: GBTClassificationModel, predict_inputs: DataFrame, feature_cols: Sequence[str]
 ) -> DataFrame:

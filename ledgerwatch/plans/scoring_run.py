@@ -67,13 +67,6 @@ class TrainedScores:
         return [(f.fold, f.best_iteration) for f in self.cross_validation.folds]
 
 
-def cross_validation_of(matrices: FeatureMatrices, params: BoostingParams) -> tuple[DataFrame, CrossValidation]:
-    """Fold models and out-of-fold scores of the training matrix."""
-    vectors = training_vectors(model_inputs(matrices.train, matrices.feature_cols), matrices.feature_cols, params)
-    cv, _, _ = cross_validate(vectors, params)
-    return vectors, cv
-
-
 def train_and_flag(matrices: FeatureMatrices, params: BoostingParams = BoostingParams()) -> TrainedScores:
     """Cross-validate, refit, score and flag; returns scores and ``(acct, score, label)`` decisions."""
     vectors = training_vectors(model_inputs(matrices.train, matrices.feature_cols), matrices.feature_cols, params)

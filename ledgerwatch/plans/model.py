@@ -122,7 +122,6 @@ def _classifier(params: BoostingParams, rounds: int) -> GBTClassifier:
         featureSubsetStrategy=params.feature_subset,
         subsamplingRate=1.0,
         seed=params.seed,
-        cacheNodeIds=True,
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions import threshold_grid
@@ -113,9 +113,10 @@ def threshold_f1_curve(
 
     One pass over the rows: each row records how many thresholds lie strictly
     below its score, and rows are counted per (that number, label), at most
-    ``2 * (len(thresholds) + 1)`` groups. Counts above each threshold then come
-    from a running sum over that small table. ``f1 = 2tp / (2tp + fp + fn)``,
-    0 when undefined.
+    ``len(thresholds) + 1`` groups. Each group then contributes its counts to
+    every threshold it lies above (an explode over that small table), giving
+    ``tp`` and ``fp`` per threshold; ``fn`` is the positives not above.
+    ``f1 = 2tp / (2tp + fp + fn)``, 0 when undefined.
     """
     grid = sorted(float(t) for t in thresholds) if thresholds is not None else threshold_grid()
     spark = scored.sparkSession
@@ -125,24 +126,19 @@ def threshold_f1_curve(
         F.count_if(F.col(label_col) == 1).cast("long").alias("pos"),
         F.count_if(F.col(label_col) != 1).cast("long").alias("neg"),
     )
-    levels = spark.range(len(grid) + 1).select(F.col("id").cast("int").alias("above"))
-    # At most len(grid) + 1 rows, so the running sums run on one small partition.
-    filled = levels.join(F.broadcast(counts), "above", "left").select(
-        "above", F.coalesce("pos", F.lit(0)).alias("pos"), F.coalesce("neg", F.lit(0)).alias("neg")
-    )
-    from_top = Window.orderBy(F.desc("above")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    everything = Window.orderBy("above").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    running = filled.select(
-        "above",
-        F.sum("pos").over(from_top).alias("tp"),
-        F.sum("neg").over(from_top).alias("fp"),
-        F.sum("pos").over(everything).alias("all_pos"),
+    positives = counts.agg(F.coalesce(F.sum("pos"), F.lit(0)).cast("long")).scalar()
+    per_threshold = (
+        counts.where(F.col("above") > 0)
+        .select(F.explode(F.sequence(F.lit(0), F.col("above") - 1)).alias("i"), "pos", "neg")
+        .groupBy("i")
+        .agg(F.sum("pos").alias("tp"), F.sum("neg").alias("fp"))
     )
     index = spark.createDataFrame([(i, float(t)) for i, t in enumerate(grid)], "i INT, threshold DOUBLE")
-    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("all_pos") - F.col("tp")
+    # At most len(grid) rows on each side: a broadcast equi-join.
+    joined = index.join(F.broadcast(per_threshold), "i", "left")
+    tp = F.coalesce(F.col("tp"), F.lit(0))
+    fp = F.coalesce(F.col("fp"), F.lit(0))
+    fn = positives - tp
     denominator = 2 * tp + fp + fn
     f1 = F.when(denominator > 0, (2 * tp).cast("double") / denominator.cast("double")).otherwise(F.lit(0.0))
-    return (
-        index.join(running, running["above"] == index["i"] + 1, "inner")
-        .select("threshold", f1.alias("f1"))
-    )
+    return joined.select("threshold", f1.alias("f1"))

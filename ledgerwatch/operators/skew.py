@@ -98,3 +98,66 @@ def split_hot_join(
     hot_big = big.join(hot, big[big_key] == hot[HOT_KEY], "left_semi")
     hot_points = F.broadcast(points.join(hot, points["acct"] == hot[HOT_KEY], "left_semi"))
     return finish(joined(cold_big, cold_points)).unionByName(finish(joined(hot_big, hot_points)))
+
+
+# Share of all ledger rows from which an account is listed in the hot-account report.
+HOT_REPORT_SHARE = 0.01
+
+
+def account_row_counts(ledger: DataFrame) -> DataFrame:
+    """``(acct, sent_rows, received_rows)``: ledger rows each account pays and receives.
+
+    Each ledger row contributes one payer and one payee entry to a single
+    aggregation, which Spark combines map-side, so a hub leaves every task as
+    one partial row. A self transfer counts once on each side; a masked
+    (null) payee counts for no account.
+    """
+    sides = ledger.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("from_acct").alias("acct"), F.lit(1).alias("sent"), F.lit(0).alias("received")),
+                F.struct(F.col("to_acct").alias("acct"), F.lit(0).alias("sent"), F.lit(1).alias("received")),
+            )
+        ).alias("side")
+    ).select("side.*")
+    return (
+        sides.where(F.col("acct").isNotNull())
+        .groupBy("acct")
+        .agg(F.sum("sent").cast("long").alias("sent_rows"), F.sum("received").cast("long").alias("received_rows"))
+    )
+
+
+def hot_account_report(
+    ledger: DataFrame, min_share: float = HOT_REPORT_SHARE, policy: SkewPolicy = DEFAULT_SKEW
+) -> DataFrame:
+    """Accounts holding at least ``min_share`` of all ledger rows on either side.
+
+    Columns: ``acct``, ``sent_rows``, ``received_rows``, their shares of the
+    ledger's row count, and whether each side reaches ``policy.min_rows`` and so
+    takes the broadcast path of ``split_hot_join`` when joined on that side.
+    Ledger rows bound the rows of every ledger-derived table keyed by account,
+    so the flags are the conservative choice for sizing the split. At most
+    ``2 / min_share`` accounts are listed, heaviest first; while that is no
+    more than ``policy.max_keys``, every flagged account is within the hot set.
+    """
+    total = ledger.count()
+    threshold = F.lit(min_share * total)
+    min_rows = policy.min_rows
+
+    def reaches(col: str):
+        return F.lit(False) if min_rows is None else F.col(col) >= F.lit(min_rows)
+
+    counts = account_row_counts(ledger)
+    return (
+        counts.where(F.greatest("sent_rows", "received_rows") >= threshold)
+        .select(
+            "acct",
+            "sent_rows",
+            "received_rows",
+            (F.col("sent_rows") / F.lit(float(max(total, 1)))).alias("sent_share"),
+            (F.col("received_rows") / F.lit(float(max(total, 1)))).alias("received_share"),
+            reaches("sent_rows").alias("split_as_payer"),
+            reaches("received_rows").alias("split_as_payee"),
+        )
+        .orderBy(F.desc(F.greatest("sent_rows", "received_rows")), "acct")
+    )

@@ -52,6 +52,8 @@ from ledgerwatch.operators.stability import (
     stability_features as stability_op,
     transfer_gaps as transfer_gaps_op,
 )
+from ledgerwatch.operators.skew import hot_account_report as hot_account_report_op
+from ledgerwatch.plans.drift import feature_drift_by_day as feature_drift_op
 from ledgerwatch.plans.features import assemble_features as assemble_op
 from ledgerwatch.plans.features import feature_matrices as feature_matrices_op
 from ledgerwatch.plans.features import key_features
@@ -331,6 +333,22 @@ def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return rounded(train.unionByName(predict))
 
 
+# Monitoring.
+
+def hot_account_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts holding at least 1 % of ledger rows as payer or payee, and whether the skew split takes them."""
+    return rounded(hot_account_report_op(_Inputs(spark, data_dir).ledger))
+
+
+def feature_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and spread of each of the 62 model features per matrix and observation day."""
+    m = _matrices(spark, data_dir)
+    train = m.train.select(F.lit("train").alias("matrix"), "*")
+    predict = m.predict.select(F.lit("predict").alias("matrix"), "*")
+    drift = feature_drift_op(train.unionByName(predict), m.feature_cols, by=("matrix", "event_date"))
+    return rounded(drift)
+
+
 # Training rows.
 
 def training_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -265,6 +265,9 @@ def cross_validate(
                 "acct", "event_date", "label", "fold", positive_probability().alias("score")
             )
         )
+    # One row per training row, read by several reports: score it once with the
+    # fold models (each up to n_estimators trees) instead of on every read.
+    out_of_fold = out_of_fold.checkpoint(eager=True)
     return CrossValidation(folds=found, out_of_fold=out_of_fold), final_model, final_rounds
 
 

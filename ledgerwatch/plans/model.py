@@ -86,6 +86,29 @@ def positive_probability() -> Column:
     return vector_to_array(F.col("probability")).getItem(1).cast("double")
 
 
+def cut_probability(model: GBTClassificationModel, rows: DataFrame, rounds: int) -> DataFrame:
+    """``rows`` with ``score``: the positive-class probability of the model's first ``rounds`` trees.
+
+    MLlib's margin is the weighted sum of the tree predictions (the second
+    entry of ``rawPrediction``) and the positive-class probability is
+    ``1 / (1 + exp(-2 * margin))``. Fits with the same seed and data are
+    prefixes of each other, so cutting a fitted model at ``rounds`` gives the
+    model a fit with ``maxIter = rounds`` would give; the margin of the cut is
+    the full margin minus the weighted predictions of the trees after it.
+    Each of those trees adds one projection, so this is meant for short tails.
+    """
+    trees, weights = model.trees, model.treeWeights
+    tail = list(range(rounds, len(trees)))
+    scored = model.transform(rows).withColumn("__margin", vector_to_array(F.col("rawPrediction")).getItem(1))
+    margin = F.col("__margin")
+    for i in tail:
+        column = f"__tree_{i}"
+        scored = trees[i].copy().setPredictionCol(column).transform(scored)
+        margin = margin - F.lit(float(weights[i])) * F.col(column)
+    score = (F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * margin))).cast("double")
+    return scored.select(*rows.columns, score.alias("score"))
+
+
 def patience_best_round(losses: Sequence[float], patience: int) -> tuple[int, bool]:
     """Best 1-based round under the patience rule, and whether the rule fired.
 
@@ -250,7 +273,17 @@ def cross_validate(
             return None
         return task
 
-    tasks = [refit(r, t) for r, (_, t, _) in zip(found, splits) if r.best_iteration < r.rounds_fitted]
+    # A fold fitted a few rounds past its best round (the search reached
+    # n_estimators just after a new minimum) is cut by subtracting its last
+    # trees; a longer tail is cheaper to refit.
+    cut_tail = {
+        r.fold for r in found
+        if 0 < r.rounds_fitted - r.best_iteration <= min(r.best_iteration, params.early_stopping_rounds)
+    }
+    tasks = [
+        refit(r, t) for r, (_, t, _) in zip(found, splits)
+        if r.best_iteration < r.rounds_fitted and r.fold not in cut_tail
+    ]
     if final:
         tasks.append(lambda: fit_rounds(vectors, final_rounds, params))
     outcomes = _parallel(tasks, workers + 1)
@@ -260,11 +293,11 @@ def cross_validate(
     out_of_fold = spark.createDataFrame([], "acct STRING, event_date BIGINT, label BIGINT, fold INT, score DOUBLE")
     for result in found:
         valid = vectors.where(F.col("fold") == result.fold)
-        out_of_fold = out_of_fold.unionByName(
-            result.model.transform(valid).select(
-                "acct", "event_date", "label", "fold", positive_probability().alias("score")
-            )
-        )
+        if result.fold in cut_tail:
+            scored = cut_probability(result.model, valid, result.best_iteration)
+        else:
+            scored = result.model.transform(valid).withColumn("score", positive_probability())
+        out_of_fold = out_of_fold.unionByName(scored.select("acct", "event_date", "label", "fold", "score"))
     # One row per training row, read by several reports: score it once with the
     # fold models (each up to n_estimators trees) instead of on every read.
     out_of_fold = out_of_fold.checkpoint(eager=True)

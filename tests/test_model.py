@@ -7,10 +7,14 @@ from ledgerwatch.operators.ranking import top_count
 from ledgerwatch.plans.features import MODEL_FEATURES, feature_matrices
 from ledgerwatch.plans.model import (
     BoostingParams,
+    cut_probability,
     final_tree_count,
+    fit_rounds,
     model_inputs,
     numeric_feature,
     patience_best_round,
+    positive_probability,
+    training_vectors,
 )
 from ledgerwatch.plans.scoring_run import alert_scoring_run, train_and_flag
 from tests.ledgers import alerts, candidates, ledger
@@ -93,3 +97,23 @@ def test_scoring_run_writes_sorted_decisions(spark, tmp_path):
     accts = [a for a, _ in rows]
     assert accts == sorted(accts) and len(accts) == len(set(accts)) == 42
     assert {label for _, label in rows} <= {0, 1} and sum(label for _, label in rows) >= 2
+
+
+def test_cut_model_scores_like_a_shorter_fit(spark):
+    tx, al, ca = _planted(spark)
+    matrices = feature_matrices(tx, al, ca)
+    params = BoostingParams(max_depth=3, min_instances_per_node=2, learning_rate=0.3)
+    inputs = model_inputs(matrices.train, matrices.feature_cols)
+    vectors = training_vectors(inputs, matrices.feature_cols, params)
+    longer = fit_rounds(vectors, 9, params)
+    shorter = fit_rounds(vectors, 6, params)
+    key = ("acct", "event_date")
+    cut = {tuple(r[k] for k in key): r["score"] for r in cut_probability(longer, vectors, 6).collect()}
+    refit = shorter.transform(vectors).select(*key, positive_probability().alias("score"))
+    direct = {tuple(r[k] for k in key): r["score"] for r in refit.collect()}
+    assert cut.keys() == direct.keys() and len(cut) > 10
+    assert max(abs(cut[k] - direct[k]) for k in cut) < 1e-9
+    assert len({round(v, 6) for v in direct.values()}) > 1
+    whole = {tuple(r[k] for k in key): r["score"] for r in cut_probability(longer, vectors, 9).collect()}
+    full = longer.transform(vectors).select(*key, positive_probability().alias("score"))
+    assert max(abs(whole[tuple(r[k] for k in key)] - r["score"]) for r in full.collect()) < 1e-9

@@ -12,7 +12,9 @@ patience setting, so a fold is fitted for a number of rounds, the whole
 validation curve is read with ``evaluateEachIteration`` and the rule is applied
 to it; only if the rule has not fired yet is the fit extended. Fits with the
 same seed and data are prefixes of each other, so the fold model cut at its best
-round is a fit with ``maxIter = best``.
+round is a fit with ``maxIter = best``. A fold fitted only a few rounds past
+its best round is scored by subtracting its last trees from the margin; a
+fold with a longer tail is refitted with ``maxIter = best``.
 
 The final model is refitted on all training rows with
 ``max(min_final_estimators, floor(mean(best rounds)))`` trees.
@@ -254,6 +256,8 @@ def cross_validate(
     the executors busy. Phase one searches every fold's best round. Phase two
     runs, again concurrently, the refits that cut a fold model at its best
     round and the final fit with ``max(min_final_estimators, mean best)`` trees.
+    Folds with a short tail past their best round skip the refit and are cut
+    at scoring time (``cut_probability``).
     Returns the cross-validation, the final model (or None) and its tree count.
     """
     workers = params.parallel_folds

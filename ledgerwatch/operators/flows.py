@@ -17,15 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions import EPSILON
-from ledgerwatch.operators.lookback import LOOKBACK_DAYS, in_window
-from ledgerwatch.operators.skew import DEFAULT_SKEW, NO_SPLIT, SkewPolicy, split_hot_join
+from ledgerwatch.operators.lookback import LOOKBACK_DAYS, join_lookback
 from ledgerwatch.operators.summaries import (
     COUNTERPARTY,
     HOLDER,
+    LedgerDays,
     daily_inflow,
     daily_outflow,
     payee_days,
     payer_days,
+    summarize,
 )
 
 KEY = ("acct", "event_date")
@@ -43,24 +44,9 @@ INFLOW_COLUMNS = (
 )
 
 
-def attach_to_points(
-    summary: DataFrame,
-    points: DataFrame,
-    horizon: int = LOOKBACK_DAYS,
-    policy: SkewPolicy = NO_SPLIT,
-    finish=None,
-) -> DataFrame:
-    """Summary rows of each point's account with ``1 <= d <= horizon``, plus ``d``.
-
-    ``finish`` (a per-point aggregation) runs on the hot and cold parts of a
-    split join separately; see ``skew.split_hot_join``.
-    """
-    finish = finish or (lambda df: df)
-
-    def with_days(joined: DataFrame) -> DataFrame:
-        return finish(joined.drop(HOLDER).withColumn("d", F.col("event_date") - F.col("txn_date")))
-
-    return split_hot_join(summary, HOLDER, points.select(*KEY), in_window(horizon), policy, with_days)
+def attach_to_points(summary: DataFrame, points: DataFrame, horizon: int = LOOKBACK_DAYS) -> DataFrame:
+    """Summary rows of each point's account with ``1 <= d <= horizon``, plus ``d``."""
+    return join_lookback(summary, HOLDER, points.select(*KEY), horizon).drop(HOLDER)
 
 
 def _within(days: int) -> Column:
@@ -110,7 +96,7 @@ def counterparty_aggregates(pair_rows: DataFrame, prefix: str) -> DataFrame:
             F.count(F.when(~cp_null & (F.col("c7") > 0), F.lit(1)))
             + F.max(F.when((F.col("older") == 1) | cp_null, F.lit(1)).otherwise(F.lit(0)))
         ).cast("long").alias(f"{prefix}_7d"),
-        (F.sum(F.col("c30") * F.col("c30")).cast("double") / (total * total)).alias("hhi"),
+        (F.sum(F.col("c30").cast("double") * F.col("c30").cast("double")) / (total * total)).alias("hhi"),
         (F.max("c30").cast("double") / total).alias("top_share"),
     )
 
@@ -159,46 +145,54 @@ def inflow_aggregates(daily_rows: DataFrame) -> DataFrame:
     )
 
 
-def sent_side(flagged: DataFrame, points: DataFrame, policy: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
+def payee_aggregates(days: LedgerDays, points: DataFrame) -> DataFrame:
+    """Distinct payees, ``hhi_out_30d`` and ``max_share_out_30d`` of each point that sent anything."""
+    found = counterparty_aggregates(attach_to_points(payee_days(days), points), "unique_to")
+    return found.withColumnsRenamed({"hhi": "hhi_out_30d", "top_share": "max_share_out_30d"})
+
+
+def sent_side(flagged: DataFrame | LedgerDays, points: DataFrame) -> DataFrame:
     """Everything about transfers sent 1 to 30 days before each point, from two joins.
 
     The daily summary gives counts, amounts, flag shares and burstiness; the
     payee-day summary gives distinct payees, ``hhi_out_30d`` and
     ``max_share_out_30d``. One row per point that sent anything.
     """
-    amounts = outflow_aggregates(attach_to_points(daily_outflow(flagged), points))
-    payees = attach_to_points(
-        payee_days(flagged), points, policy=policy, finish=lambda rows: counterparty_aggregates(rows, "unique_to")
-    ).withColumnRenamed("hhi", "hhi_out_30d").withColumnRenamed("top_share", "max_share_out_30d")
+    days = summarize(flagged)
+    amounts = outflow_aggregates(attach_to_points(daily_outflow(days), points))
+    payees = payee_aggregates(days, points)
     return amounts.join(payees, list(KEY), "inner")
 
 
-def received_side(flagged: DataFrame, points: DataFrame, policy: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
+def received_side(flagged: DataFrame | LedgerDays, points: DataFrame) -> DataFrame:
     """Everything about transfers received 1 to 30 days before each point."""
-    amounts = inflow_aggregates(attach_to_points(daily_inflow(flagged), points))
-    payers = attach_to_points(
-        payer_days(flagged), points, policy=policy, finish=lambda rows: counterparty_aggregates(rows, "unique_from")
-    ).drop("hhi", "top_share")
+    days = summarize(flagged)
+    amounts = inflow_aggregates(attach_to_points(daily_inflow(days), points))
+    payers = counterparty_aggregates(attach_to_points(payer_days(days), points), "unique_from").drop("hhi", "top_share")
     return amounts.join(payers, list(KEY), "inner")
 
 
-def outflow_features(
-    flagged: DataFrame, points: DataFrame, policy: SkewPolicy = DEFAULT_SKEW
-) -> DataFrame:
+def outflow_features(flagged: DataFrame | LedgerDays, points: DataFrame) -> DataFrame:
     """19 features of transfers sent 1 to 30 days before each point."""
-    return sent_side(flagged, points, policy).select(*KEY, *OUTFLOW_COLUMNS)
+    return sent_side(flagged, points).select(*KEY, *OUTFLOW_COLUMNS)
 
 
-def inflow_features(
-    flagged: DataFrame, points: DataFrame, policy: SkewPolicy = DEFAULT_SKEW
-) -> DataFrame:
+def inflow_features(flagged: DataFrame | LedgerDays, points: DataFrame) -> DataFrame:
     """14 features of transfers received 1 to 30 days before each point."""
-    return received_side(flagged, points, policy).select(*KEY, *INFLOW_COLUMNS)
+    return received_side(flagged, points).select(*KEY, *INFLOW_COLUMNS)
+
+
+def flow_amounts(flagged: DataFrame | LedgerDays, points: DataFrame) -> DataFrame:
+    """The outflow and inflow features that need no counterparties, for every point; null where nothing moved."""
+    days = summarize(flagged)
+    sent = outflow_aggregates(attach_to_points(daily_outflow(days), points))
+    received = inflow_aggregates(attach_to_points(daily_inflow(days), points))
+    return points.select(*KEY).join(sent, list(KEY), "left").join(received, list(KEY), "left")
 
 
-def sent_amounts_by_window(flagged: DataFrame, points: DataFrame) -> DataFrame:
+def sent_amounts_by_window(flagged: DataFrame | LedgerDays, points: DataFrame) -> DataFrame:
     """Counts and sums sent over 30, 7 and 1 days for every point, zeros when nothing was sent."""
-    daily = attach_to_points(daily_outflow(flagged), points)
+    daily = attach_to_points(daily_outflow(summarize(flagged)), points)
     sent = daily.groupBy(*KEY).agg(
         F.sum("n").cast("long").alias("txn_cnt_out_30d"),
         F.coalesce(F.sum("amt_sum"), F.lit(0.0)).cast("double").alias("sum_out_30d"),

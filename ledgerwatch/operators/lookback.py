@@ -16,66 +16,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators.skew import DEFAULT_SKEW, SkewPolicy, split_hot_join
-
 # Longest look-back, in days.
 LOOKBACK_DAYS = 30
 
 LOOKBACK_OUTPUT = ("acct", "event_date", "to_acct", "from_acct", "txn_amt", "txn_date", "txn_time", "d")
 
 
-def days_before(points: DataFrame, rows: DataFrame):
-    return points["event_date"] - rows["txn_date"]
-
-
-def in_window(horizon: int = LOOKBACK_DAYS):
-    """Join condition ``1 <= event_date - txn_date <= horizon``."""
-
-    def cond(rows: DataFrame, points: DataFrame):
-        d = days_before(points, rows)
-        return (d >= 1) & (d <= horizon)
-
-    return cond
+def join_lookback(rows: DataFrame, key: str, points: DataFrame, horizon: int = LOOKBACK_DAYS) -> DataFrame:
+    """Each point with the rows of its account that are ``1..horizon`` days older, and ``d``, their age.
 
-
-def before_point(rows: DataFrame, points: DataFrame):
-    """Join condition ``txn_date < event_date`` (any age)."""
-    return rows["txn_date"] < points["event_date"]
-
-
-def _pairs(
-    ledger: DataFrame, points: DataFrame, key: str, condition, policy: SkewPolicy
-) -> DataFrame:
-    policy = policy.for_ledger(ledger)
-    return split_hot_join(ledger, key, points.select("acct", "event_date"), condition, policy)
+    A point is spread over its look-back days and meets the rows by account and
+    day. So the rows of an account that holds a large part of the ledger are dealt
+    to as many tasks as there are days, and no join has to compare ranges.
+    """
+    ages = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("d")
+    days = points.select("acct", "event_date", ages).withColumn("day", F.col("event_date") - F.col("d"))
+    joined = rows.join(days, (rows[key] == days["acct"]) & (rows["txn_date"] == days["day"]))
+    return joined.drop("day").withColumn("d", F.col("d").cast("long"))
 
 
 def outgoing_lookback_join(
-    ledger: DataFrame, points: DataFrame, horizon: int = LOOKBACK_DAYS, policy: SkewPolicy = DEFAULT_SKEW
+    ledger: DataFrame, points: DataFrame, horizon: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """Each point with the transfers its account sent ``1..horizon`` days before.
 
     Repeated ledger rows give repeated pairs; points without pairs are absent.
     """
-    joined = _pairs(ledger, points, "from_acct", in_window(horizon), policy)
-    return joined.select(
-        "acct", "event_date", "to_acct", "from_acct", "txn_amt", "txn_date", "txn_time",
-        (F.col("event_date") - F.col("txn_date")).alias("d"),
-    )
+    return join_lookback(ledger, "from_acct", points, horizon).select(*LOOKBACK_OUTPUT)
 
 
 def incoming_lookback_join(
-    ledger: DataFrame, points: DataFrame, horizon: int = LOOKBACK_DAYS, policy: SkewPolicy = DEFAULT_SKEW
+    ledger: DataFrame, points: DataFrame, horizon: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """Each point with the transfers its account received ``1..horizon`` days before."""
-    joined = _pairs(ledger, points, "to_acct", in_window(horizon), policy)
-    return joined.select(
-        "acct", "event_date", "to_acct", "from_acct", "txn_amt", "txn_date", "txn_time",
-        (F.col("event_date") - F.col("txn_date")).alias("d"),
-    )
+    return join_lookback(ledger, "to_acct", points, horizon).select(*LOOKBACK_OUTPUT)
 
 
-def history_join(ledger: DataFrame, points: DataFrame, policy: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
+def history_join(ledger: DataFrame, points: DataFrame) -> DataFrame:
     """Each point with everything its account sent on any earlier day."""
-    joined = _pairs(ledger, points, "from_acct", before_point, policy)
-    return joined.select("acct", "event_date", "to_acct", "txn_amt", "txn_date")
+    earlier = (ledger["from_acct"] == points["acct"]) & (ledger["txn_date"] < points["event_date"])
+    return ledger.join(points, earlier).select("acct", "event_date", "to_acct", "txn_amt", "txn_date")

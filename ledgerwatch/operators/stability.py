@@ -20,10 +20,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions import EPSILON, guarded_ratio
-from ledgerwatch.operators.flows import attach_to_points, sent_side
-from ledgerwatch.operators.lookback import LOOKBACK_DAYS, in_window
-from ledgerwatch.operators.skew import DEFAULT_SKEW, SkewPolicy, split_hot_join
-from ledgerwatch.operators.summaries import daily_outflow, hourly_outflow
+from ledgerwatch.operators.flows import attach_to_points, payee_aggregates, sent_side
+from ledgerwatch.operators.lookback import join_lookback
+from ledgerwatch.operators.summaries import LedgerDays, daily_outflow, summarize
 
 KEY = ("acct", "event_date")
 STABILITY_COLUMNS = (
@@ -31,38 +30,28 @@ STABILITY_COLUMNS = (
 )
 
 
-def transfer_gaps(flagged: DataFrame, points: DataFrame, policy: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
+def transfer_gaps(flagged: DataFrame, points: DataFrame) -> DataFrame:
     """Every (point, sent transfer) pair of the 30-day window with its hour gap.
 
     ``interval_hours`` is the hour index minus the previous index of the same
     point; null for the first indexed row and for rows without an hour. Of
-    several rows in the same hour, one carries the gap from the previous hour
-    and the others 0. The window partitions are (point, hour) and (point) over
-    distinct hours, both bounded by the calendar, not by the transfer count.
+    several rows in the same hour, one carries the gap from the previous hour and
+    the others 0. Equal transfers are counted first and listed again at the end, so
+    windows only see the distinct hours of a point, at most 720.
     """
-    rows = split_hot_join(
-        flagged, "from_acct", points.select(*KEY), in_window(LOOKBACK_DAYS), policy.for_ledger(flagged)
-    ).select(
-        "acct", "event_date", "to_acct", "txn_date", "txn_amt",
-        (F.col("txn_date") * 24 + F.col("txn_hour")).cast("long").alias("time_idx"),
-    )
-    hours = rows.where(F.col("time_idx").isNotNull()).select(*KEY, "time_idx").distinct()
-    hours = hours.withColumn(
-        "prev_idx", F.lag("time_idx").over(Window.partitionBy(*KEY).orderBy("time_idx"))
-    )
-    first_in_hour = Window.partitionBy(*KEY, "time_idx").orderBy("to_acct", "txn_amt", "txn_date")
-    return (
-        rows.join(hours, [*KEY, "time_idx"], "left")
-        .withColumn("rank_in_hour", F.row_number().over(first_in_hour))
-        .select(
-            "acct", "event_date", "to_acct", "txn_date", "txn_amt", "time_idx",
-            F.when(F.col("time_idx").isNull(), F.lit(None).cast("long"))
-            .when(F.col("rank_in_hour") > 1, F.lit(0).cast("long"))
-            .otherwise(F.col("time_idx") - F.col("prev_idx"))
-            .cast("long")
-            .alias("interval_hours"),
-        )
+    index = (F.col("txn_date") * 24 + F.col("txn_hour")).cast("long").alias("time_idx")
+    rows = join_lookback(flagged, "from_acct", points.select(*KEY)).select(*KEY, "to_acct", "txn_date", "txn_amt", index)
+    timed = rows.where("time_idx is not null").groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
+    own = F.struct("to_acct", "txn_amt")
+    hours = timed.groupBy(*KEY, "time_idx").agg(F.min(own).alias("carrier"))
+    before = F.lag("time_idx").over(Window.partitionBy(*KEY).orderBy("time_idx"))
+    hours = hours.withColumn("gap", F.col("time_idx") - before)
+    listed = timed.join(hours, [*KEY, "time_idx"]).select(
+        *rows.columns, "gap", own.eqNullSafe(F.col("carrier")).alias("carries"), F.explode(F.sequence(F.lit(1), "n")).alias("k")
     )
+    gap = F.when(F.col("carries") & (F.col("k") == 1), F.col("gap")).otherwise(F.lit(0).cast("long"))
+    untimed = rows.where("time_idx is null").withColumn("interval_hours", F.lit(None).cast("long"))
+    return listed.select(*rows.columns, gap.alias("interval_hours")).union(untimed)
 
 
 def interval_aggregates(hour_rows: DataFrame) -> DataFrame:
@@ -91,33 +80,31 @@ def interval_aggregates(hour_rows: DataFrame) -> DataFrame:
     )
 
 
-def interval_gaps(flagged: DataFrame, points: DataFrame) -> DataFrame:
+def interval_gaps(flagged: DataFrame | LedgerDays, points: DataFrame) -> DataFrame:
     """Mean and CV of hour gaps, per point with at least one sent transfer that has an hour."""
-    return interval_aggregates(attach_to_points(hourly_outflow(flagged), points))
+    return interval_aggregates(attach_to_points(summarize(flagged).hours, points))
 
 
-def interval_features(flagged: DataFrame, points: DataFrame) -> DataFrame:
+def interval_features(flagged: DataFrame | LedgerDays, points: DataFrame) -> DataFrame:
     """Mean and CV of hour gaps between sent transfers, per point with any sent transfer.
 
     A point whose transfers all lack an hour has no gap and gets 0 for both.
     """
-    active = attach_to_points(daily_outflow(flagged), points).select(*KEY).distinct()
+    active = attach_to_points(daily_outflow(summarize(flagged)), points).select(*KEY).distinct()
     return active.join(interval_gaps(flagged, points), list(KEY), "left").select(
         *KEY,
         *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("avg_interval_out_30d", "cv_interval_out_30d")],
     )
 
 
-def concentration_features(
-    flagged: DataFrame, points: DataFrame, policy: SkewPolicy = DEFAULT_SKEW
-) -> DataFrame:
+def concentration_features(flagged: DataFrame | LedgerDays, points: DataFrame) -> DataFrame:
     """Payee concentration of sent transfer counts, per point with a sent transfer."""
-    return sent_side(flagged, points, policy).select(*KEY, "hhi_out_30d", "max_share_out_30d")
+    return payee_aggregates(summarize(flagged), points).select(*KEY, "hhi_out_30d", "max_share_out_30d")
 
 
-def burstiness_features(flagged: DataFrame, points: DataFrame) -> DataFrame:
+def burstiness_features(flagged: DataFrame | LedgerDays, points: DataFrame) -> DataFrame:
     """Busiest day's count over the mean count of active days, per point with a sent transfer."""
-    daily = attach_to_points(daily_outflow(flagged), points)
+    daily = attach_to_points(daily_outflow(summarize(flagged)), points)
     per_point = daily.groupBy(*KEY).agg(F.max("n").alias("top"), F.avg("n").alias("mean"))
     return per_point.select(*KEY, guarded_ratio("top", "mean").alias("burstiness_out_30d"))
 
@@ -130,8 +117,6 @@ def stability_from(sent: DataFrame, intervals: DataFrame) -> DataFrame:
     return joined.select(*KEY, *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in STABILITY_COLUMNS])
 
 
-def stability_features(
-    flagged: DataFrame, points: DataFrame, policy: SkewPolicy = DEFAULT_SKEW
-) -> DataFrame:
+def stability_features(flagged: DataFrame | LedgerDays, points: DataFrame) -> DataFrame:
     """The five stability features for every point with a sent transfer, zero-filled."""
-    return stability_from(sent_side(flagged, points, policy), interval_gaps(flagged, points))
+    return stability_from(sent_side(flagged, points), interval_gaps(flagged, points))

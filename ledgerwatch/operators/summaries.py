@@ -1,87 +1,92 @@
 """Compact summaries of the flagged ledger, the inputs of every per-point feature.
 
-Every feature of a point depends on the ledger only through rows grouped by
-account and day (or account, counterparty and day, or account and hour), so
-the ledger is reduced to those groups **before** it meets the observation
-points. The reductions are plain ``groupBy`` aggregations: Spark combines them
-map-side, so a hub account with billions of transfers leaves each task as at
-most one row per day (per counterparty and day for the pair summaries) before
-anything is shuffled. The later joins then fan out by days, not by transfers.
-
-Each summary names the account it describes ``holder``; pair summaries name the
-other side ``counterparty``. Null holders (a masked payee) are kept as their own
-group and never match a point.
+Every feature depends on the ledger only through its rows per payer, payee and
+day, or per payer and hour. ``summarize`` reduces the ledger to these two tables
+with map-side combined aggregations, and everything else is derived from them, so
+a job that needs many features reads the ledger twice, however many there are.
+
+The derived summaries name the account they describe ``holder`` and the other side
+``counterparty``. Null holders (a masked payee) are a group of their own and never
+match a point.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOLDER = "holder"
 COUNTERPARTY = "counterparty"
 
+FLAG_SUMS = {
+    "self_n": "is_self_flag", "night_n": "is_night", "twd_n": "is_twd",
+    "xbank_out_n": "is_cross_bank_out", "xbank_in_n": "is_cross_bank_in",
+}
 
-def _count():
-    return F.count(F.lit(1))
 
+@dataclass
+class LedgerDays:
+    """``pairs``: one row per payer, payee and day; ``hours``: one per payer and hour index ``txn_date * 24 + txn_hour``."""
 
-def daily_outflow(flagged: DataFrame) -> DataFrame:
-    """Per payer and day: transfer count, amount count, sum and max, and flag sums."""
-    return flagged.groupBy(F.col("from_acct").alias(HOLDER), "txn_date").agg(
-        _count().alias("n"),
+    pairs: DataFrame
+    hours: DataFrame
+
+    def checkpoint(self) -> "LedgerDays":
+        return LedgerDays(self.pairs.checkpoint(), self.hours.checkpoint())
+
+
+def summarize(flagged: DataFrame | LedgerDays) -> LedgerDays:
+    """Both tables of a flagged ledger; tables that are ready pass through.
+
+    Rows without an hour have no index and are left out of ``hours``; they never
+    take part in a gap.
+    """
+    if isinstance(flagged, LedgerDays):
+        return flagged
+    pairs = flagged.groupBy("from_acct", "to_acct", "txn_date").agg(
+        F.count(F.lit(1)).alias("n"),
         F.count("txn_amt").alias("n_amt"),
         F.sum("txn_amt").alias("amt_sum"),
         F.max("txn_amt").alias("amt_max"),
-        F.sum("is_self_flag").cast("long").alias("self_n"),
-        F.sum("is_night").cast("long").alias("night_n"),
-        F.sum("is_twd").cast("long").alias("twd_n"),
-        F.sum("is_cross_bank_out").cast("long").alias("xbank_n"),
+        *[F.sum(flag).cast("long").alias(name) for name, flag in FLAG_SUMS.items()],
     )
+    index = (F.col("txn_date") * 24 + F.col("txn_hour")).cast("long").alias("time_idx")
+    hours = flagged.where("txn_hour is not null").groupBy(F.col("from_acct").alias(HOLDER), "txn_date", index)
+    return LedgerDays(pairs, hours.agg(F.count(F.lit(1)).alias("n")))
+
 
+def _sums(*names: str):
+    return [F.sum(name).alias(name) for name in names]
 
-def daily_inflow(flagged: DataFrame) -> DataFrame:
+
+def daily_outflow(days: LedgerDays) -> DataFrame:
+    """Per payer and day: transfer count, amount count, sum and max, and flag sums."""
+    return days.pairs.groupBy(F.col("from_acct").alias(HOLDER), "txn_date").agg(
+        *_sums("n", "n_amt", "amt_sum", "self_n", "night_n", "twd_n"),
+        F.max("amt_max").alias("amt_max"),
+        F.sum("xbank_out_n").alias("xbank_n"),
+    )
+
+
+def daily_inflow(days: LedgerDays) -> DataFrame:
     """Per payee and day: transfer count, amount sum and flag sums."""
-    return flagged.groupBy(F.col("to_acct").alias(HOLDER), "txn_date").agg(
-        _count().alias("n"),
-        F.sum("txn_amt").alias("amt_sum"),
-        F.sum("is_night").cast("long").alias("night_n"),
-        F.sum("is_twd").cast("long").alias("twd_n"),
-        F.sum("is_cross_bank_in").cast("long").alias("xbank_n"),
+    return days.pairs.groupBy(F.col("to_acct").alias(HOLDER), "txn_date").agg(
+        *_sums("n", "amt_sum", "night_n", "twd_n"), F.sum("xbank_in_n").alias("xbank_n")
     )
 
 
-def payee_days(flagged: DataFrame) -> DataFrame:
+def payee_days(days: LedgerDays) -> DataFrame:
     """Per payer, payee and day: number of transfers (a null payee is one payee)."""
-    return flagged.groupBy(
-        F.col("from_acct").alias(HOLDER), F.col("to_acct").alias(COUNTERPARTY), "txn_date"
-    ).agg(_count().alias("n"))
+    return days.pairs.select(F.col("from_acct").alias(HOLDER), F.col("to_acct").alias(COUNTERPARTY), "txn_date", "n")
 
 
-def payer_days(flagged: DataFrame) -> DataFrame:
+def payer_days(days: LedgerDays) -> DataFrame:
     """Per payee, payer and day: number of transfers."""
-    return flagged.groupBy(
-        F.col("to_acct").alias(HOLDER), F.col("from_acct").alias(COUNTERPARTY), "txn_date"
-    ).agg(_count().alias("n"))
-
-
-def hourly_outflow(flagged: DataFrame) -> DataFrame:
-    """Per payer and hour index ``txn_date * 24 + txn_hour``: number of transfers.
-
-    Rows without an hour have no index and are left out; they never take part
-    in a gap.
-    """
-    return (
-        flagged.where(F.col("txn_hour").isNotNull())
-        .groupBy(
-            F.col("from_acct").alias(HOLDER),
-            "txn_date",
-            (F.col("txn_date") * 24 + F.col("txn_hour")).cast("long").alias("time_idx"),
-        )
-        .agg(_count().alias("n"))
-    )
+    return days.pairs.select(F.col("to_acct").alias(HOLDER), F.col("from_acct").alias(COUNTERPARTY), "txn_date", "n")
 
 
-def active_days_out(flagged: DataFrame) -> DataFrame:
+def active_days_out(days: LedgerDays) -> DataFrame:
     """Distinct (payer, day) pairs: the days on which an account sent anything."""
-    return flagged.select(F.col("from_acct").alias(HOLDER), "txn_date").distinct()
+    return days.pairs.select(F.col("from_acct").alias(HOLDER), "txn_date").distinct()

@@ -32,8 +32,8 @@ from ledgerwatch.operators.observations import (
     scoring_observations,
     training_observations,
 )
-from ledgerwatch.operators.skew import DEFAULT_SKEW, SkewPolicy
 from ledgerwatch.operators.stability import STABILITY_COLUMNS, interval_gaps, stability_from
+from ledgerwatch.operators.summaries import LedgerDays, summarize
 
 KEY = ("acct", "event_date")
 POINT_COLUMNS = ("acct", "event_date", "label")
@@ -58,32 +58,30 @@ def _zero(col: str):
     return F.coalesce(F.col(col), F.lit(0).cast(kind)).cast(kind).alias(col)
 
 
-def assemble_features(
-    flagged: DataFrame, keys: DataFrame, policy: SkewPolicy = DEFAULT_SKEW
-) -> DataFrame:
+def assemble_features(flagged: DataFrame | LedgerDays, keys: DataFrame) -> DataFrame:
     """Every key with its 45 base features, nulls filled with 0.
 
     ``keys`` holds distinct ``(acct, event_date)``. Graph features join on the
     account alone.
     """
-    policy = policy.for_ledger(flagged)
-    sent = sent_side(flagged, keys, policy)
+    days = summarize(flagged)
+    sent = sent_side(days, keys)
     per_key = [
         sent.select(*KEY, *OUTFLOW_COLUMNS),
-        received_side(flagged, keys, policy).select(*KEY, *INFLOW_COLUMNS),
-        history_features(flagged, keys),
-        stability_from(sent, interval_gaps(flagged, keys)),
+        received_side(days, keys).select(*KEY, *INFLOW_COLUMNS),
+        history_features(days, keys),
+        stability_from(sent, interval_gaps(days, keys)),
     ]
     out = keys.select(*KEY)
     for part in per_key:
         out = out.join(part, list(KEY), "left")
-    out = out.join(graph_features(flagged).where(F.col("acct").isNotNull()), "acct", "left")
+    out = out.join(graph_features(days.pairs).where(F.col("acct").isNotNull()), "acct", "left")
     return out.select(*KEY, *[_zero(c) for c in BASE_FEATURES])
 
 
-def key_features(flagged: DataFrame, keys: DataFrame, policy: SkewPolicy = DEFAULT_SKEW) -> DataFrame:
+def key_features(flagged: DataFrame | LedgerDays, keys: DataFrame) -> DataFrame:
     """Base and derived features per distinct key (everything but population scaling)."""
-    return add_derived(assemble_features(flagged, keys, policy))
+    return add_derived(assemble_features(flagged, keys))
 
 
 @dataclass
@@ -101,20 +99,21 @@ def feature_matrices(
     alerts: DataFrame,
     candidates: DataFrame,
     offsets: Sequence[int] = BACKDATING_OFFSETS,
-    policy: SkewPolicy = DEFAULT_SKEW,
     per_key: DataFrame | None = None,
+    horizon: int | None = None,
 ) -> FeatureMatrices:
     """Build the training and scoring matrices from the three raw tables.
 
     ``per_key`` may hold precomputed ``key_features`` (for example a
-    checkpointed copy) to avoid recomputing them for each matrix.
+    checkpointed copy) to avoid recomputing them for each matrix. ``horizon`` is the
+    day of unlabeled and scoring points, by default the ledger's last.
     """
     flagged = prepare_ledger(ledger)
-    horizon = horizon_value(ledger)
+    horizon = horizon_value(ledger) if horizon is None else F.lit(horizon).cast("long")
     training = training_observations(alerts, candidates, horizon, offsets)
     scoring = scoring_observations(candidates, horizon)
     if per_key is None:
-        per_key = key_features(flagged, observation_keys(alerts, candidates, horizon, offsets), policy)
+        per_key = key_features(flagged, observation_keys(alerts, candidates, horizon, offsets))
     body = BASE_FEATURES + DERIVED_COLUMNS
     train_base = training.join(per_key, list(KEY), "left").select(
         *POINT_COLUMNS, *[_zero(c) for c in body]

@@ -12,11 +12,13 @@ from __future__ import annotations
 import uuid
 from pathlib import Path
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from ledgerwatch.operators import derived, lookback
+from ledgerwatch.operators.flows import flow_amounts
 from ledgerwatch.operators.flows import inflow_features as inflow_op
 from ledgerwatch.operators.flows import outflow_features as outflow_op
 from ledgerwatch.operators.flows import sent_amounts_by_window as sent_amounts_op
@@ -52,17 +54,14 @@ from ledgerwatch.operators.stability import (
     stability_features as stability_op,
     transfer_gaps as transfer_gaps_op,
 )
-from ledgerwatch.operators.skew import hot_account_report as hot_account_report_op
+from ledgerwatch.operators.hot_accounts import hot_account_report as hot_account_report_op
+from ledgerwatch.operators.summaries import LedgerDays, summarize
 from ledgerwatch.plans.drift import feature_drift_by_day as feature_drift_op
 from ledgerwatch.plans.features import assemble_features as assemble_op
-from ledgerwatch.plans.features import feature_matrices as feature_matrices_op
-from ledgerwatch.plans.features import key_features
+from ledgerwatch.plans.features import MODEL_FEATURES
 from ledgerwatch.plans.model import BoostingParams, model_inputs as model_inputs_op
-from ledgerwatch.plans.scoring_run import (
-    checkpointed_matrices,
-    final_model_summary,
-    train_and_flag as train_and_flag_op,
-)
+from ledgerwatch.plans.evaluation import ablation, backtest, explain_flags
+from ledgerwatch.plans.scoring_run import TrainedScores, checkpointed_matrices, train_and_flag as train_and_flag_op, validate
 from ledgerwatch.operators.ranking import ordered_decisions, threshold_f1_curve
 from ledgerwatch.session import ensure_checkpoint_dir
 from ledgerwatch.sources.decisions import read_decisions, write_decisions
@@ -105,6 +104,11 @@ class _Inputs:
     def flagged(self) -> DataFrame:
         return prepare_ledger(self.ledger)
 
+    @property
+    def days(self) -> LedgerDays:
+        ensure_checkpoint_dir(self.ledger.sparkSession)
+        return summarize(self.flagged).checkpoint()
+
     @property
     def keys(self) -> DataFrame:
         return observation_keys_op(self.alerts, self.candidates, self.horizon)
@@ -118,7 +122,7 @@ class _Inputs:
 
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger, bound and typed by column name."""
-    return rounded(_Inputs(spark, data_dir).ledger)
+    return _Inputs(spark, data_dir).ledger
 
 
 def read_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,11 +134,11 @@ def read_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rounded(normalize_op(_Inputs(spark, data_dir).ledger))
+    return normalize_op(_Inputs(spark, data_dir).ledger)
 
 
 def transaction_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rounded(flags_op(normalize_op(_Inputs(spark, data_dir).ledger)))
+    return flags_op(normalize_op(_Inputs(spark, data_dir).ledger))
 
 
 def ledger_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,17 +185,17 @@ def duplicate_observation_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outgoing_lookback_join(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = _Inputs(spark, data_dir)
-    return rounded(lookback.outgoing_lookback_join(inputs.ledger, inputs.keys))
+    return lookback.outgoing_lookback_join(inputs.ledger, inputs.keys)
 
 
 def incoming_lookback_join(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = _Inputs(spark, data_dir)
-    return rounded(lookback.incoming_lookback_join(inputs.ledger, inputs.keys))
+    return lookback.incoming_lookback_join(inputs.ledger, inputs.keys)
 
 
 def history_join(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = _Inputs(spark, data_dir)
-    return rounded(lookback.history_join(inputs.ledger, inputs.keys))
+    return lookback.history_join(inputs.ledger, inputs.keys)
 
 
 # Per-point features.
@@ -218,7 +222,7 @@ def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transfer_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = _Inputs(spark, data_dir)
-    return rounded(transfer_gaps_op(inputs.flagged, inputs.keys))
+    return transfer_gaps_op(inputs.flagged, inputs.keys)
 
 
 def interval_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,36 +259,42 @@ def graph_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = _Inputs(spark, data_dir)
-    return rounded(assemble_op(inputs.flagged, inputs.keys))
+    return rounded(assemble_op(inputs.days, inputs.keys.checkpoint()))
 
 
-def _derived_report(spark: SparkSession, data_dir: str, columns) -> DataFrame:
+def _derived_report(spark: SparkSession, data_dir: str, columns, counterparties: bool = False) -> DataFrame:
+    """Derived columns from the flows they need: amounts alone, or distinct counterparties too."""
     inputs = _Inputs(spark, data_dir)
-    return rounded(key_features(inputs.flagged, inputs.keys).select(*KEY, *columns))
+    days, keys = inputs.days, inputs.keys.checkpoint()
+    if counterparties:
+        flows = keys.join(outflow_op(days, keys), KEY, "left").join(inflow_op(days, keys), KEY, "left")
+    else:
+        flows = flow_amounts(days, keys)
+    return rounded(flows.fillna(0).select(*KEY, *columns()))
 
 
 def window_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _derived_report(spark, data_dir, derived.WINDOW_RATIO_COLUMNS)
+    return _derived_report(spark, data_dir, derived.window_ratio_columns, True)
 
 
 def net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _derived_report(spark, data_dir, derived.NET_FLOW_COLUMNS)
+    return _derived_report(spark, data_dir, derived.net_flow_columns)
 
 
 def weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _derived_report(spark, data_dir, derived.GROWTH_COLUMNS)
+    return _derived_report(spark, data_dir, derived.growth_columns)
 
 
 def flow_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _derived_report(spark, data_dir, derived.FLOW_SHARE_COLUMNS)
+    return _derived_report(spark, data_dir, derived.flow_share_columns)
 
 
 def counterparty_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _derived_report(spark, data_dir, derived.DIVERSITY_COLUMNS)
+    return _derived_report(spark, data_dir, derived.diversity_columns, True)
 
 
 def night_self_interaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _derived_report(spark, data_dir, derived.INTERACTION_COLUMNS)
+    return _derived_report(spark, data_dir, derived.interaction_columns)
 
 
 # Matrices.
@@ -296,17 +306,22 @@ def _matrices(spark: SparkSession, data_dir: str):
     return checkpointed_matrices(inputs.ledger, inputs.alerts, inputs.candidates)
 
 
+def _population(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Amounts of all points, and their means over the training rows."""
+    inputs = _Inputs(spark, data_dir)
+    ensure_checkpoint_dir(spark)
+    amounts = flow_amounts(inputs.days, inputs.keys.checkpoint()).fillna(0).checkpoint()
+    return amounts, derived.population_means(inputs.training.join(amounts, KEY, "left"))
+
+
 def population_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rounded(_matrices(spark, data_dir).means)
+    return rounded(_population(spark, data_dir)[1])
 
 
 def relative_to_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four scaled columns for every distinct point, using the training means."""
-    inputs = _Inputs(spark, data_dir)
-    ensure_checkpoint_dir(spark)
-    per_key = key_features(inputs.flagged, inputs.keys).checkpoint(eager=True)
-    matrices = feature_matrices_op(inputs.ledger, inputs.alerts, inputs.candidates, per_key=per_key)
-    return rounded(derived.add_relative(per_key, matrices.means).select(*KEY, *derived.RELATIVE_COLUMNS))
+    amounts, means = _population(spark, data_dir)
+    return rounded(derived.add_relative(amounts, means).select(*KEY, *derived.RELATIVE_COLUMNS))
 
 
 def training_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,7 +351,7 @@ def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 # Monitoring.
 
 def hot_account_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts holding at least 1 % of ledger rows as payer or payee, and whether the skew split takes them."""
+    """Accounts holding at least 1 % of ledger rows as payer or payee."""
     return rounded(hot_account_report_op(_Inputs(spark, data_dir).ledger))
 
 
@@ -367,70 +382,63 @@ def fold_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold_class_balance_op(stratified_folds_op(_Inputs(spark, data_dir).training))
 
 
-# The learner.
-#
-# Cross-validation and the final fit are by far the most expensive steps, and
-# several reports read the same fitted run. Within one Spark application the
-# run for a data folder is therefore computed once and shared; the checkpointed
-# matrices it reads stay valid for the life of the application.
-_RUNS: dict[tuple, object] = {}
-
-
-def _run_key(spark: SparkSession, data_dir: str, what: str) -> tuple:
-    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), what)
+# The learner. Every report trains anew, on the tables as they are.
 
-
-def _cross_validation(spark: SparkSession, data_dir: str):
-    """The folder's cross-validation, taken from its full run.
-
-    The final fit runs concurrently with the fold refits, so computing the
-    full run here costs little more than the cross-validation alone.
-    """
-    return _trained(spark, data_dir).cross_validation
-
-
-def _trained(spark: SparkSession, data_dir: str):
-    key = _run_key(spark, data_dir, "trained")
-    if key not in _RUNS:
-        inputs = _Inputs(spark, data_dir)
-        ensure_checkpoint_dir(spark)
-        matrices = checkpointed_matrices(inputs.ledger, inputs.alerts, inputs.candidates)
-        _RUNS[key] = train_and_flag_op(matrices, BoostingParams())
-    return _RUNS[key]
+def _trained(spark: SparkSession, data_dir: str) -> TrainedScores:
+    return train_and_flag_op(_matrices(spark, data_dir))
 
 
 def fold_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best round of each fold model under the patience rule."""
-    rows = [(f.fold, f.best_iteration) for f in _cross_validation(spark, data_dir).folds]
-    return spark.createDataFrame(rows, "fold INT, best_iteration INT")
+    _, folds, _ = validate(_matrices(spark, data_dir))
+    return spark.createDataFrame([(k, f.best_round) for k, f in enumerate(folds)], "fold INT, best_iteration INT")
 
 
 def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rounded(_cross_validation(spark, data_dir).out_of_fold)
+    return validate(_matrices(spark, data_dir))[2]
 
 
 def cross_validated_f1_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    cv = _cross_validation(spark, data_dir)
-    return rounded(threshold_f1_curve(cv.out_of_fold, BoostingParams().thresholds))
+    return threshold_f1_curve(validate(_matrices(spark, data_dir))[2], BoostingParams().thresholds)
 
 
 def final_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The refitted model, one row per tree (round, weight, depth, node count)."""
-    return rounded(final_model_summary(_trained(spark, data_dir).final_model))
+    """The refitted model: every split of every tree, with its feature and threshold."""
+    trees = _trained(spark, data_dir).final_model.trees
+    rows = [
+        (int(t) + 1, int(n), MODEL_FEATURES[trees.feature[t, n]], float(trees.threshold[t, n]))
+        for t, n in zip(*np.isfinite(trees.threshold).nonzero(), strict=True)
+    ]
+    return spark.createDataFrame(rows, "round INT, node INT, feature STRING, threshold DOUBLE")
 
 
 def score_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rounded(_trained(spark, data_dir).scores)
+    return _trained(spark, data_dir).decisions.select("acct", "score")
 
 
 def train_and_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rounded(_trained(spark, data_dir).decisions)
+    return _trained(spark, data_dir).decisions
 
 
 def alert_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job; decisions go to a fresh folder under the session's checkpoint folder."""
     output_dir = f"{ensure_checkpoint_dir(spark).rstrip('/')}/decisions-{uuid.uuid4().hex}"
-    trained = _trained(spark, data_dir)
-    write_decisions(ordered_decisions(trained.decisions, "label"), output_dir)
+    write_decisions(ordered_decisions(_trained(spark, data_dir).decisions, "label"), output_dir)
     return read_decisions(spark, output_dir)
 
+
+def flag_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature moved the score of each flagged candidate."""
+    return explain_flags(_trained(spark, data_dir), MODEL_FEATURES)
+
+
+def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated losses without each group of features."""
+    return ablation(_matrices(spark, data_dir))
+
+
+def alert_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the scoring job would have caught on earlier days."""
+    inputs = _Inputs(spark, data_dir)
+    ensure_checkpoint_dir(spark)
+    return backtest(inputs.ledger, inputs.alerts)

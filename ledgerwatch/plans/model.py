@@ -1,39 +1,28 @@
 """The learner: class-weighted boosted trees with stratified cross-validation.
 
-MLlib's ``GBTClassifier`` grows each tree as distributed Spark jobs, so the
-training matrix never leaves the cluster; only the loss curves, a few counts and
-the fitted trees reach the driver.
-
-Per fold, the trees are fitted on the other folds with positive-unlabeled class
-weights. Early stopping follows the patience rule: the best round is the one
-with the lowest validation log-loss, and the search stops once
-``early_stopping_rounds`` rounds pass without a new minimum. MLlib has no
-patience setting, so a fold is fitted for a number of rounds, the whole
-validation curve is read with ``evaluateEachIteration`` and the rule is applied
-to it; only if the rule has not fired yet is the fit extended. Fits with the
-same seed and data are prefixes of each other, so the fold model cut at its best
-round is a fit with ``maxIter = best``. A fold fitted only a few rounds past
-its best round is scored by subtracting its last trees from the margin; a
-fold with a longer tail is refitted with ``maxIter = best``.
-
-The final model is refitted on all training rows with
-``max(min_final_estimators, floor(mean(best rounds)))`` trees.
+The features of all rows are computed and scored across the cluster. Each model
+is fitted in a task of its own, all folds side by side, on at most about
+``BoostingParams.rows_per_fit`` labelled rows; every training row and every
+candidate is then scored where it lies.
+
+A fold's best round is the one with the lowest validation log-loss; the search
+stops once ``early_stopping_rounds`` rounds pass without a new minimum. The final
+model has ``max(min_final_estimators, floor(mean(best rounds)))`` trees.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+import pickle
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions import threshold_grid
+from ledgerwatch.operators.boosting import TreeParams, Trees, fit
 from ledgerwatch.operators.folds import PU_ALPHA, stratified_folds
 from ledgerwatch.operators.ranking import TOP_FRACTION
 
@@ -42,30 +31,42 @@ from ledgerwatch.operators.ranking import TOP_FRACTION
 class BoostingParams:
     """Learner settings; the defaults are those of the scoring job.
 
-    ``num_leaves = 63`` of a leaf-wise learner corresponds to ``max_depth = 6``
-    here (at most 64 leaves). Rows are not subsampled. ``first_fit_rounds`` is
-    the first fit length of the early-stopping search; when the patience rule
-    has not fired by then, the fold is refitted with ``n_estimators`` rounds.
+    ``rows_per_fit`` bounds the labelled rows that fit one model: of a larger
+    training matrix, a seeded hash of the key picks about that many, the same share
+    of each class. All rows are scored, whatever their number.
     """
 
     pu_alpha: float = PU_ALPHA
     n_estimators: int = 2000
     min_final_estimators: int = 100
     early_stopping_rounds: int = 150
-    learning_rate: float = 0.03
-    max_depth: int = 6
-    feature_subset: str = "0.9"
-    min_instances_per_node: int = 20
-    max_bins: int = 255
+    trees: TreeParams = TreeParams()
+    rows_per_fit: int = 20_000
     seed: int = 42
     n_splits: int = 5
     topk_pct: float = TOP_FRACTION
-    first_fit_rounds: int = 300
-    rows_per_partition: int = 500_000
-    parallel_folds: int = 5
     thresholds: tuple[float, ...] = field(default_factory=lambda: tuple(threshold_grid()))
 
 
+@dataclass(frozen=True)
+class Fit:
+    """A model to fit: without ``fold``, which then decides the best round, on the features numbered ``columns``."""
+
+    fold: int | None
+    columns: tuple[int, ...]
+    rounds: int
+
+
+@dataclass
+class Fitted:
+    trees: Trees
+    best_round: int
+    columns: tuple[int, ...]
+
+    def probability(self, rows: np.ndarray) -> np.ndarray:
+        return self.trees.first(self.best_round).probability(rows[:, self.columns])
+
+
 def numeric_feature(col: str) -> Column:
     """A feature value as a double: unparsable text, null and NaN become 0."""
     value = F.col(col).try_cast("double")
@@ -78,239 +79,73 @@ def model_inputs(matrix: DataFrame, feature_cols: Sequence[str]) -> DataFrame:
     return matrix.select(*keep, *[numeric_feature(c).alias(c) for c in feature_cols])
 
 
-def with_feature_vector(inputs: DataFrame, feature_cols: Sequence[str]) -> DataFrame:
-    assembler = VectorAssembler(inputCols=list(feature_cols), outputCol="features", handleInvalid="keep")
-    return assembler.transform(inputs)
-
-
-def positive_probability() -> Column:
-    """Probability of the positive class from MLlib's ``probability`` vector."""
-    return vector_to_array(F.col("probability")).getItem(1).cast("double")
-
-
-def cut_probability(model: GBTClassificationModel, rows: DataFrame, rounds: int) -> DataFrame:
-    """``rows`` with ``score``: the positive-class probability of the model's first ``rounds`` trees.
-
-    MLlib's margin is the weighted sum of the tree predictions (the second
-    entry of ``rawPrediction``) and the positive-class probability is
-    ``1 / (1 + exp(-2 * margin))``. Fits with the same seed and data are
-    prefixes of each other, so cutting a fitted model at ``rounds`` gives the
-    model a fit with ``maxIter = rounds`` would give; the margin of the cut is
-    the full margin minus the weighted predictions of the trees after it.
-    Each of those trees adds one projection, so this is meant for short tails.
-    """
-    trees, weights = model.trees, model.treeWeights
-    tail = list(range(rounds, len(trees)))
-    scored = model.transform(rows).withColumn("__margin", vector_to_array(F.col("rawPrediction")).getItem(1))
-    margin = F.col("__margin")
-    for i in tail:
-        column = f"__tree_{i}"
-        scored = trees[i].copy().setPredictionCol(column).transform(scored)
-        margin = margin - F.lit(float(weights[i])) * F.col(column)
-    score = (F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * margin))).cast("double")
-    return scored.select(*rows.columns, score.alias("score"))
-
-
-def patience_best_round(losses: Sequence[float], patience: int) -> tuple[int, bool]:
-    """Best 1-based round under the patience rule, and whether the rule fired.
-
-    Rounds are read in order; the search stops at the first round that is
-    ``patience`` rounds past the best one seen so far.
-    """
-    best_round, best_loss = 0, math.inf
-    for i, loss in enumerate(losses, start=1):
-        if loss < best_loss:
-            best_round, best_loss = i, loss
-        elif i - best_round >= patience:
-            return best_round, True
-    return max(best_round, 1), False
+def training_rows(inputs: DataFrame, feature_cols: Sequence[str], params: BoostingParams) -> DataFrame:
+    """(acct, event_date, label, fold, features) of every training row, checkpointed for the fits and the scoring."""
+    folded = stratified_folds(inputs, params.n_splits, params.seed)
+    return folded.select("acct", "event_date", "label", "fold", F.array(*feature_cols).alias("features")).checkpoint()
 
 
 def final_tree_count(best_rounds: Sequence[int], minimum: int) -> int:
     """``max(minimum, floor(mean(best_rounds)))``."""
-    if not best_rounds:
-        return minimum
-    return max(minimum, int(sum(best_rounds) / len(best_rounds)))
-
-
-def _classifier(params: BoostingParams, rounds: int) -> GBTClassifier:
-    return GBTClassifier(
-        featuresCol="features",
-        labelCol="label_d",
-        weightCol="weight",
-        lossType="logistic",
-        maxIter=int(rounds),
-        stepSize=params.learning_rate,
-        maxDepth=params.max_depth,
-        maxBins=params.max_bins,
-        minInstancesPerNode=params.min_instances_per_node,
-        featureSubsetStrategy=params.feature_subset,
-        subsamplingRate=1.0,
-        seed=params.seed,
-    )
-
-
-def _weighted(rows: DataFrame, alpha: float) -> tuple[DataFrame, int]:
-    """Add ``label_d`` and the class weight; returns the rows and their count."""
-    counts = rows.agg(
-        F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") != 1).alias("neg")
-    ).first()
-    pos, neg = int(counts["pos"]), int(counts["neg"])
-    pos_weight = alpha * (neg / max(pos, 1))
-    weighted = rows.select(
-        "*",
-        F.col("label").cast("double").alias("label_d"),
-        F.when(F.col("label") == 1, F.lit(pos_weight)).otherwise(F.lit(1.0)).alias("weight"),
-    )
-    return weighted, pos + neg
-
-
-def _sized(rows: DataFrame, n_rows: int, params: BoostingParams) -> DataFrame:
-    """Fewer, fuller partitions for a small matrix: each boosting round is a few Spark jobs."""
-    wanted = max(1, math.ceil(n_rows / params.rows_per_partition))
-    return rows.coalesce(wanted) if rows.rdd.getNumPartitions() > wanted else rows
-
-
-@dataclass
-class FoldResult:
-    fold: int
-    best_iteration: int
-    rounds_fitted: int
-    model: GBTClassificationModel
-
-
-def _fit_rows(train: DataFrame, params: BoostingParams) -> DataFrame:
-    weighted, n_rows = _weighted(train, params.pu_alpha)
-    return _sized(weighted, n_rows, params)
-
-
-def search_fold(train: DataFrame, valid: DataFrame, fold: int, params: BoostingParams) -> FoldResult:
-    """Find a fold's best round with the patience rule.
-
-    The returned model has ``rounds_fitted`` trees; it is already cut at the
-    best round only when ``best_iteration == rounds_fitted``.
-    """
-    weighted = _fit_rows(train, params).persist()
-    # The validation loss is unweighted.
-    valid_rows = valid.select("features", F.col("label").cast("double").alias("label_d"), F.lit(1.0).alias("weight"))
-    valid_rows = valid_rows.persist()
-    rounds = min(params.first_fit_rounds, params.n_estimators)
-    try:
-        while True:
-            model = _classifier(params, rounds).fit(weighted)
-            losses = model.evaluateEachIteration(valid_rows)
-            best, fired = patience_best_round(losses, params.early_stopping_rounds)
-            if fired or rounds >= params.n_estimators:
-                return FoldResult(fold=fold, best_iteration=best, rounds_fitted=rounds, model=model)
-            rounds = params.n_estimators
-    finally:
-        weighted.unpersist()
-        valid_rows.unpersist()
-
-
-def fit_rounds(train: DataFrame, rounds: int, params: BoostingParams) -> GBTClassificationModel:
-    """Fit ``rounds`` trees on weighted ``train`` rows, with no validation set."""
-    weighted = _fit_rows(train.select("label", "features"), params).persist()
-    try:
-        return _classifier(params, rounds).fit(weighted)
-    finally:
-        weighted.unpersist()
-
-
-@dataclass
-class CrossValidation:
-    folds: list[FoldResult]
-    out_of_fold: DataFrame
-
-    @property
-    def best_iterations(self) -> list[int]:
-        return [f.best_iteration for f in self.folds]
-
-
-def training_vectors(train_inputs: DataFrame, feature_cols: Sequence[str], params: BoostingParams) -> DataFrame:
-    """Training rows with their fold and feature vector, checkpointed once.
-
-    Every fit reads these materialised rows; the checkpoint also cuts the long
-    feature lineage, so a lost executor recomputes from the checkpoint, not
-    from the ledger.
-    """
-    folded = stratified_folds(train_inputs, params.n_splits, params.seed)
-    vectors = with_feature_vector(folded, feature_cols).select("acct", "event_date", "label", "fold", "features")
-    return vectors.checkpoint(eager=True)
-
-
-def _parallel(tasks, workers: int):
-    with ThreadPoolExecutor(max_workers=max(1, workers)) as pool:
-        futures = [pool.submit(task) for task in tasks]
-        return [f.result() for f in futures]
-
-
-def cross_validate(
-    vectors: DataFrame, params: BoostingParams, final: bool = False
-) -> tuple[CrossValidation, GBTClassificationModel | None, int]:
-    """Fold models, out-of-fold scores and, with ``final``, the refitted final model.
-
-    The folds are independent, so they are fitted concurrently from driver
-    threads, as ``CrossValidator`` does with its ``parallelism``: each boosting
-    round is a handful of small Spark jobs, and running fits side by side keeps
-    the executors busy. Phase one searches every fold's best round. Phase two
-    runs, again concurrently, the refits that cut a fold model at its best
-    round and the final fit with ``max(min_final_estimators, mean best)`` trees.
-    Folds with a short tail past their best round skip the refit and are cut
-    at scoring time (``cut_probability``).
-    Returns the cross-validation, the final model (or None) and its tree count.
-    """
-    workers = params.parallel_folds
-    splits = []
-    for fold in range(params.n_splits):
-        train = vectors.where(F.col("fold") != fold)
-        valid = vectors.where(F.col("fold") == fold)
-        if not valid.isEmpty() and not train.isEmpty():
-            splits.append((fold, train, valid))
-    found = _parallel([lambda f=f, t=t, v=v: search_fold(t, v, f, params) for f, t, v in splits], workers)
-    final_rounds = final_tree_count([r.best_iteration for r in found], params.min_final_estimators)
-
-    def refit(result: FoldResult, train: DataFrame):
-        def task():
-            result.model = fit_rounds(train, result.best_iteration, params)
-            result.rounds_fitted = result.best_iteration
-            return None
-        return task
-
-    # A fold fitted a few rounds past its best round (the search reached
-    # n_estimators just after a new minimum) is cut by subtracting its last
-    # trees; a longer tail is cheaper to refit.
-    cut_tail = {
-        r.fold for r in found
-        if 0 < r.rounds_fitted - r.best_iteration <= min(r.best_iteration, params.early_stopping_rounds)
-    }
-    tasks = [
-        refit(r, t) for r, (_, t, _) in zip(found, splits)
-        if r.best_iteration < r.rounds_fitted and r.fold not in cut_tail
-    ]
-    if final:
-        tasks.append(lambda: fit_rounds(vectors, final_rounds, params))
-    outcomes = _parallel(tasks, workers + 1)
-    final_model = outcomes[-1] if final else None
-
-    spark = vectors.sparkSession
-    out_of_fold = spark.createDataFrame([], "acct STRING, event_date BIGINT, label BIGINT, fold INT, score DOUBLE")
-    for result in found:
-        valid = vectors.where(F.col("fold") == result.fold)
-        if result.fold in cut_tail:
-            scored = cut_probability(result.model, valid, result.best_iteration)
-        else:
-            scored = result.model.transform(valid).withColumn("score", positive_probability())
-        out_of_fold = out_of_fold.unionByName(scored.select("acct", "event_date", "label", "fold", "score"))
-    # One row per training row, read by several reports: score it once with the
-    # fold models (each up to n_estimators trees) instead of on every read.
-    out_of_fold = out_of_fold.checkpoint(eager=True)
-    return CrossValidation(folds=found, out_of_fold=out_of_fold), final_model, final_rounds
-
-
-def score_accounts(
-    model: GBTClassificationModel, predict_inputs: DataFrame, feature_cols: Sequence[str]
-) -> DataFrame:
-    """``(acct, score)``: the positive-class probability for each scoring point."""
-    vectors = with_feature_vector(predict_inputs, feature_cols)
-    return model.transform(vectors).select("acct", positive_probability().alias("score"))
+    return max(minimum, int(sum(best_rounds) / len(best_rounds))) if best_rounds else minimum
+
+
+def fit_models(rows: DataFrame, fits: Sequence[Fit], params: BoostingParams) -> list[Fitted]:
+    """Fit all models at once, each in a task of its own."""
+    share = params.rows_per_fit / max(rows.count(), 1)
+    draw = F.pmod(F.xxhash64(F.lit(params.seed), "acct", "event_date"), F.lit(1 << 30)) / float(1 << 30)
+    chosen = rows.filter(draw < share).withColumn("model", F.explode(F.sequence(F.lit(0), F.lit(len(fits) - 1))))
+
+    def fit_one(found: pd.DataFrame) -> pd.DataFrame:
+        number = int(found["model"].iat[0])
+        own = fits[number]
+        found = found.sort_values(["acct", "event_date", "label"])
+        features = np.stack(found["features"])[:, own.columns]
+        labels = (found["label"] == 1).to_numpy(float)
+        held = (found["fold"] == own.fold).to_numpy() if own.fold is not None else np.zeros(len(found), bool)
+        positives = labels[~held].sum()
+        weight = params.pu_alpha * ((~held).sum() - positives) / max(positives, 1)
+        trees, best = fit(
+            features[~held], labels[~held], np.where(labels[~held] == 1, weight, 1.0), own.rounds, params.trees,
+            (features[held], labels[held]) if own.fold is not None else None, params.early_stopping_rounds,
+        )
+        return pd.DataFrame({"model": [number], "fitted": [pickle.dumps(Fitted(trees, best, own.columns))]})
+
+    # A range for each model: hashing could put several into one task.
+    apart = chosen.repartitionByRange(len(fits), "model").groupBy("model")
+    found = dict(apart.applyInPandas(fit_one, "model int, fitted binary").collect())
+    inner = 2**params.trees.max_depth - 1
+    none = Trees(0.0, np.zeros((0, inner), np.int16), np.zeros((0, inner)), np.zeros((0, 2 * inner + 1)))
+    return [pickle.loads(found[k]) if k in found else Fitted(none, 1, f.columns) for k, f in enumerate(fits)]
+
+
+def with_score(rows: DataFrame, models: Sequence[Fitted], model: str | None = None) -> DataFrame:
+    """Replace ``features`` by ``score``, the positive-class probability of the model that column ``model`` numbers (or the first)."""
+    shared = rows.sparkSession.sparkContext.broadcast(models)  # a few thousand small trees at most
+    kept = [f for f in rows.schema.fields if f.name != "features"]
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            features, scores = batch.pop("features"), np.zeros(len(batch))
+            number = batch[model].to_numpy() if model else np.zeros(len(batch), int)
+            for k in np.unique(number):
+                scores[number == k] = shared.value[k].probability(np.stack(features[number == k]))
+            yield batch.assign(score=scores)
+
+    return rows.mapInPandas(score, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept) + ", score double")
+
+
+def cross_validate(rows: DataFrame, params: BoostingParams, columns: Sequence[tuple[int, ...]]) -> tuple[list[list[Fitted]], DataFrame]:
+    """Fold models for each set of feature numbers, and out-of-fold scores of all rows with the set's number in ``variant``."""
+    fits = [Fit(fold, own, params.n_estimators) for own in columns for fold in range(params.n_splits)]
+    models = fit_models(rows, fits, params)
+    each = rows.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(len(columns) - 1))))
+    scored = with_score(each.withColumn("model", F.col("variant") * params.n_splits + F.col("fold")), models, "model")
+    folds = [models[k : k + params.n_splits] for k in range(0, len(models), params.n_splits)]
+    return folds, scored.select("variant", "acct", "event_date", "label", "fold", "score").checkpoint()
+
+
+def fit_final(rows: DataFrame, best_rounds: Sequence[int], params: BoostingParams, features: int) -> Fitted:
+    """The model that scores candidates, fitted on all folds."""
+    rounds = final_tree_count(best_rounds, params.min_final_estimators)
+    return fit_models(rows, [Fit(None, tuple(range(features)), rounds)], params)[0]

@@ -18,22 +18,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerwatch.operators.ledger import horizon_value, prepare_ledger
 from ledgerwatch.operators.observations import BACKDATING_OFFSETS, observation_keys
 from ledgerwatch.operators.ranking import flag_top_fraction, ordered_decisions, threshold_f1_curve
-from ledgerwatch.operators.skew import DEFAULT_SKEW, SkewPolicy
+from ledgerwatch.operators.summaries import summarize
 from ledgerwatch.plans.features import FeatureMatrices, feature_matrices, key_features
-from ledgerwatch.plans.model import (
-    BoostingParams,
-    CrossValidation,
-    cross_validate,
-    model_inputs,
-    score_accounts,
-    training_vectors,
-)
+from ledgerwatch.plans.model import BoostingParams, Fitted, cross_validate, fit_final, model_inputs, training_rows, with_score
 from ledgerwatch.sources.decisions import read_decisions, write_decisions
 
 
@@ -42,47 +35,47 @@ def checkpointed_matrices(
     alerts: DataFrame,
     candidates: DataFrame,
     offsets: Sequence[int] = BACKDATING_OFFSETS,
-    policy: SkewPolicy = DEFAULT_SKEW,
+    horizon: int | None = None,
 ) -> FeatureMatrices:
-    """``feature_matrices`` with the per-point features materialised once in the checkpoint folder."""
-    flagged = prepare_ledger(ledger)
-    keys = observation_keys(alerts, candidates, horizon_value(ledger), offsets)
-    per_key = key_features(flagged, keys, policy).checkpoint(eager=True)
-    return feature_matrices(ledger, alerts, candidates, offsets, policy, per_key=per_key)
+    """``feature_matrices`` with the ledger summaries and the per-point features materialised once in the checkpoint folder."""
+    days = summarize(prepare_ledger(ledger)).checkpoint()
+    day = horizon_value(ledger) if horizon is None else F.lit(horizon).cast("long")
+    keys = observation_keys(alerts, candidates, day, offsets).checkpoint()
+    per_key = key_features(days, keys).checkpoint(eager=True)
+    return feature_matrices(ledger, alerts, candidates, offsets, per_key=per_key, horizon=horizon)
 
 
 @dataclass
 class TrainedScores:
     """Everything the learner produced for one run."""
 
-    cross_validation: CrossValidation
+    folds: list[Fitted]
+    out_of_fold: DataFrame
     f1_curve: DataFrame
-    final_rounds: int
-    final_model: GBTClassificationModel
-    scores: DataFrame
+    final_model: Fitted
+    candidates: DataFrame  # acct and features, as the model sees them
     decisions: DataFrame
 
-    @property
-    def fold_best_iterations(self) -> list[tuple[int, int]]:
-        return [(f.fold, f.best_iteration) for f in self.cross_validation.folds]
+
+def validate(matrices: FeatureMatrices, params: BoostingParams = BoostingParams()) -> tuple[DataFrame, list[Fitted], DataFrame]:
+    """Training rows, fold models and out-of-fold scores."""
+    features = matrices.feature_cols
+    rows = training_rows(model_inputs(matrices.train, features), features, params)
+    folds, scores = cross_validate(rows, params, [tuple(range(len(features)))])
+    return rows, folds[0], scores.drop("variant")
 
 
 def train_and_flag(matrices: FeatureMatrices, params: BoostingParams = BoostingParams()) -> TrainedScores:
-    """Cross-validate, refit, score and flag; returns scores and ``(acct, score, label)`` decisions."""
-    vectors = training_vectors(model_inputs(matrices.train, matrices.feature_cols), matrices.feature_cols, params)
-    cv, final, rounds = cross_validate(vectors, params, final=True)
-    curve = threshold_f1_curve(cv.out_of_fold, params.thresholds)
-    predict_inputs = model_inputs(matrices.predict, matrices.feature_cols).checkpoint(eager=True)
-    scores = score_accounts(final, predict_inputs, matrices.feature_cols).checkpoint(eager=True)
-    flagged = flag_top_fraction(scores, params.topk_pct, "score", "label")
-    return TrainedScores(
-        cross_validation=cv,
-        f1_curve=curve,
-        final_rounds=rounds,
-        final_model=final,
-        scores=scores,
-        decisions=flagged.select("acct", "score", "label"),
-    )
+    """Cross-validate, refit, score and flag; ``decisions`` has acct, score and label of every candidate."""
+    features = matrices.feature_cols
+    rows, folds, out_of_fold = validate(matrices, params)
+    final = fit_final(rows, [f.best_round for f in folds], params, len(features))
+    candidates = model_inputs(matrices.predict, features).select("acct", F.array(*features).alias("features")).checkpoint()
+    # Counting, finding the cutoff and returning the rows all read the scores.
+    scores = with_score(candidates, [final]).checkpoint()
+    decisions = flag_top_fraction(scores, params.topk_pct, "score", "label")
+    curve = threshold_f1_curve(out_of_fold, params.thresholds)
+    return TrainedScores(folds, out_of_fold, curve, final, candidates, decisions)
 
 
 def alert_scoring_run(
@@ -92,26 +85,12 @@ def alert_scoring_run(
     output_dir: str,
     params: BoostingParams = BoostingParams(),
     offsets: Sequence[int] = BACKDATING_OFFSETS,
-    policy: SkewPolicy = DEFAULT_SKEW,
 ) -> DataFrame:
     """The whole job: features, learner, top-fraction flags, decisions written to ``output_dir``.
 
     Returns the decisions as written (read back from the CSV files).
     """
-    matrices = checkpointed_matrices(ledger, alerts, candidates, offsets, policy)
+    matrices = checkpointed_matrices(ledger, alerts, candidates, offsets)
     trained = train_and_flag(matrices, params)
     write_decisions(ordered_decisions(trained.decisions, "label"), output_dir)
     return read_decisions(ledger.sparkSession, output_dir)
-
-
-def final_model_summary(model: GBTClassificationModel) -> DataFrame:
-    """One row per tree of a fitted model: its round, weight, depth and node count.
-
-    Built from the model's metadata, at most ``n_estimators`` small rows.
-    """
-    spark = SparkSession.getActiveSession()
-    rows = [
-        (i + 1, float(w), int(t.depth), int(t.numNodes))
-        for i, (t, w) in enumerate(zip(model.trees, model.treeWeights))
-    ]
-    return spark.createDataFrame(rows, "round INT, tree_weight DOUBLE, depth INT, num_nodes INT")

@@ -14,8 +14,6 @@ SELECT acct,
     CAST(sent_rows AS BIGINT) AS sent_rows,
     CAST(received_rows AS BIGINT) AS received_rows,
     round(sent_rows / CAST(n AS DOUBLE), 6) AS sent_share,
-    round(received_rows / CAST(n AS DOUBLE), 6) AS received_share,
-    sent_rows >= 2000000 AS split_as_payer,
-    received_rows >= 2000000 AS split_as_payee
+    round(received_rows / CAST(n AS DOUBLE), 6) AS received_share
 FROM counts, total
 WHERE greatest(sent_rows, received_rows) >= CAST(0.01 AS DOUBLE) * n

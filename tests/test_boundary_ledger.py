@@ -5,24 +5,22 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.operators.derived import add_relative, population_means
 from ledgerwatch.operators.ledger import prepare_ledger
-from ledgerwatch.operators.skew import SkewPolicy
 from ledgerwatch.plans.features import FEATURE_COLUMNS, key_features
 from tests.ledgers import BOUNDARY_EXPECTED, BOUNDARY_LEDGER, ledger
 
 ACCOUNTS = ("A", "B", "C", "Z")
 
 
-def _matrix(spark, policy):
+def _matrix(spark):
     flagged = prepare_ledger(ledger(spark, BOUNDARY_LEDGER))
     keys = spark.createDataFrame([(a, 40) for a in ACCOUNTS], "acct string, event_date long")
-    per_key = key_features(flagged, keys, policy)
+    per_key = key_features(flagged, keys)
     matrix = keys.withColumn("label", F.lit(0).cast("long")).join(per_key, ["acct", "event_date"])
     return add_relative(matrix, population_means(matrix))
 
 
-@pytest.mark.parametrize("policy", [SkewPolicy(min_rows=None), SkewPolicy(min_rows=2, max_keys=2)])
-def test_every_column_matches(spark, policy):
-    rows = {r["acct"]: r for r in _matrix(spark, policy).collect()}
+def test_every_column_matches(spark):
+    rows = {r["acct"]: r for r in _matrix(spark).collect()}
     assert set(rows) == set(ACCOUNTS)
     assert set(BOUNDARY_EXPECTED) == set(FEATURE_COLUMNS)
     for col, expected in BOUNDARY_EXPECTED.items():

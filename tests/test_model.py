@@ -1,22 +1,17 @@
 """The learner's bookkeeping and a small end-to-end fit."""
 
-import pytest
+import math
+
+import numpy as np
 from pyspark.sql import functions as F
 
+from ledgerwatch.operators.boosting import TreeParams, fit, patience_best_round
 from ledgerwatch.operators.ranking import top_count
 from ledgerwatch.plans.features import MODEL_FEATURES, feature_matrices
-from ledgerwatch.plans.model import (
-    BoostingParams,
-    cut_probability,
-    final_tree_count,
-    fit_rounds,
-    model_inputs,
-    numeric_feature,
-    patience_best_round,
-    positive_probability,
-    training_vectors,
-)
+from ledgerwatch.plans.evaluation import GROUPS, ablation, backtest, explain_flags
+from ledgerwatch.plans.model import BoostingParams, final_tree_count, model_inputs, numeric_feature
 from ledgerwatch.plans.scoring_run import alert_scoring_run, train_and_flag
+from ledgerwatch.sources.decisions import read_decisions, write_decisions
 from tests.ledgers import alerts, candidates, ledger
 
 
@@ -54,27 +49,67 @@ def _planted(spark):
     return ledger(spark, rows), alerts(spark, al), candidates(spark, cand)
 
 
+SMALL = BoostingParams(
+    n_estimators=8, min_final_estimators=4, early_stopping_rounds=3, n_splits=3,
+    trees=TreeParams(max_depth=3, min_rows=2, learning_rate=0.3),
+)
+
+
 def test_small_fit_scores_every_row_once(spark):
     tx, al, ca = _planted(spark)
     matrices = feature_matrices(tx, al, ca)
-    params = BoostingParams(
-        n_estimators=8, min_final_estimators=4, early_stopping_rounds=3, first_fit_rounds=4,
-        max_depth=3, min_instances_per_node=2, learning_rate=0.3, n_splits=3,
-    )
-    trained = train_and_flag(matrices, params)
-    n_train = matrices.train.count()
-    oof = trained.cross_validation.out_of_fold
-    assert oof.count() == n_train
+    trained = train_and_flag(matrices, SMALL)
+    oof = trained.out_of_fold
+    assert oof.count() == matrices.train.count()
     assert oof.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
-    assert len(trained.cross_validation.folds) == 3
-    assert all(1 <= f.best_iteration <= 8 for f in trained.cross_validation.folds)
+    assert len(trained.folds) == 3 and all(1 <= f.best_round <= 8 for f in trained.folds)
+    assert len(trained.final_model.trees.feature) == final_tree_count([f.best_round for f in trained.folds], 4)
     decisions = trained.decisions.collect()
     assert len(decisions) == ca.select("acct").distinct().count()
-    assert sum(r["label"] for r in decisions) >= top_count(len(decisions), params.topk_pct)
+    # The flag follows from the returned score, however close the scores are.
+    cutoff = sorted((r["score"] for r in decisions), reverse=True)[top_count(len(decisions), SMALL.topk_pct) - 1]
+    assert all(r["label"] == (r["score"] >= cutoff) for r in decisions)
     scores = {r["acct"]: r["score"] for r in decisions}
     assert scores["M9"] > sorted(scores[f"N{n}"] for n in range(40))[20]
     assert trained.f1_curve.count() == 49
 
+    rows = explain_flags(trained, matrices.feature_cols).collect()
+    assert len(rows) == 62 * sum(r["label"] for r in decisions)
+    for acct in {r["acct"] for r in rows}:
+        own = [r for r in rows if r["acct"] == acct]
+        assert sorted(r["place"] for r in own) == list(range(1, 63))
+        odds = math.log(own[0]["score"] / (1 - own[0]["score"]))
+        assert abs(own[0]["baseline"] + sum(r["contribution"] for r in own) - odds) < 1e-6
+
+
+def test_ablation_and_backtest(spark):
+    tx, al, ca = _planted(spark)
+    groups = {r["removed"]: r for r in ablation(feature_matrices(tx, al, ca), SMALL).collect()}
+    assert [groups[g]["n_features"] for g in GROUPS] == [62, 31, 38, 59, 57, 59]
+    assert groups["none"]["log_loss_change"] == 0
+    late = al.union(alerts(spark, [("N3", 25), ("N4", 40)]))
+    later = tx.limit(1).withColumn("txn_date", F.lit(60).cast("long"))
+    runs = backtest(tx.union(later), late, days=26, params=SMALL).collect()
+    # By day 26 only N3 is alerted. N4 follows by day 52, and so do the ten mules, which have no transfers yet.
+    sides = [(r[f"{s}_acct"], r[f"{s}_acct_type"]) for r in tx.filter("txn_date <= 26").collect() for s in ("from", "to")]
+    seen = {acct for acct, bank in sides if bank == "01"} - {"N3"}
+    assert [(r["cutoff_day"], r["n_scored"], r["n_alerted"]) for r in runs] == [(26, len(seen), 1)]
+
+
+def test_booster_learns_and_stops():
+    rng = np.random.default_rng(1)
+    rows = rng.normal(size=(600, 5))
+    labels = (rows[:, 1] + rows[:, 3] > 0).astype(float)
+    params = TreeParams(learning_rate=0.1, max_depth=3)
+    trees, best = fit(rows[:400], labels[:400], np.ones(400), 300, params, (rows[400:], labels[400:]), 20)
+    chance = trees.first(best).probability(rows[400:])
+    assert ((chance > 0.5) == labels[400:]).mean() > 0.9
+    assert len(trees.feature) in (300, best + 20)
+    shorter, _ = fit(rows[:400], labels[:400], np.ones(400), best, params)
+    assert np.allclose(shorter.probability(rows[400:]), chance)
+    nothing, best = fit(rows[:0], labels[:0], np.ones(0), 10, params)
+    assert best == 1 and np.allclose(nothing.probability(rows), nothing.probability(rows)[0])
+
 
 def test_model_inputs_have_62_columns(spark):
     tx, al, ca = _planted(spark)
@@ -87,33 +122,18 @@ def test_model_inputs_have_62_columns(spark):
 
 def test_scoring_run_writes_sorted_decisions(spark, tmp_path):
     tx, al, ca = _planted(spark)
-    params = BoostingParams(
-        n_estimators=6, min_final_estimators=3, early_stopping_rounds=2, first_fit_rounds=3,
-        max_depth=2, min_instances_per_node=2, learning_rate=0.3, n_splits=2,
-    )
     out = str(tmp_path / "decisions")
-    back = alert_scoring_run(tx, al, ca, out, params=params)
+    back = alert_scoring_run(tx, al, ca, out, params=SMALL)
     rows = [tuple(r) for r in back.collect()]
     accts = [a for a, _ in rows]
     assert accts == sorted(accts) and len(accts) == len(set(accts)) == 42
     assert {label for _, label in rows} <= {0, 1} and sum(label for _, label in rows) >= 2
 
 
-def test_cut_model_scores_like_a_shorter_fit(spark):
-    tx, al, ca = _planted(spark)
-    matrices = feature_matrices(tx, al, ca)
-    params = BoostingParams(max_depth=3, min_instances_per_node=2, learning_rate=0.3)
-    inputs = model_inputs(matrices.train, matrices.feature_cols)
-    vectors = training_vectors(inputs, matrices.feature_cols, params)
-    longer = fit_rounds(vectors, 9, params)
-    shorter = fit_rounds(vectors, 6, params)
-    key = ("acct", "event_date")
-    cut = {tuple(r[k] for k in key): r["score"] for r in cut_probability(longer, vectors, 6).collect()}
-    refit = shorter.transform(vectors).select(*key, positive_probability().alias("score"))
-    direct = {tuple(r[k] for k in key): r["score"] for r in refit.collect()}
-    assert cut.keys() == direct.keys() and len(cut) > 10
-    assert max(abs(cut[k] - direct[k]) for k in cut) < 1e-9
-    assert len({round(v, 6) for v in direct.values()}) > 1
-    whole = {tuple(r[k] for k in key): r["score"] for r in cut_probability(longer, vectors, 9).collect()}
-    full = longer.transform(vectors).select(*key, positive_probability().alias("score"))
-    assert max(abs(whole[tuple(r[k] for k in key)] - r["score"]) for r in full.collect()) < 1e-9
+def test_decisions_keep_the_exact_account(spark, tmp_path):
+    # Accounts made up to be awkward in CSV files.
+    accts = ["", " A", "B ", 'say "x"', "a,b", "two\nlines", "\\", "C"] + [f"Z{i:04d}" for i in range(200)]
+    rows = spark.createDataFrame([(a, i % 2) for i, a in enumerate(accts)], "acct string, label long").repartition(7)
+    write_decisions(rows, str(tmp_path / "out"))
+    back = [tuple(r) for r in read_decisions(spark, str(tmp_path / "out")).collect()]
+    assert back == sorted((a, i % 2) for i, a in enumerate(accts))

@@ -3,7 +3,7 @@
 import math
 from collections import Counter, defaultdict
 
-from ledgerwatch.operators.skew import SkewPolicy, account_row_counts, hot_account_report
+from ledgerwatch.operators.hot_accounts import account_row_counts, hot_account_report
 from ledgerwatch.plans.drift import feature_drift_by_day
 from ledgerwatch.plans.features import MODEL_FEATURES, feature_matrices
 from tests.ledgers import BOUNDARY_LEDGER, alerts, candidates, ledger
@@ -35,24 +35,17 @@ def test_row_counts_match_direct_counts(spark):
     assert got == {a: (sent[a], received[a]) for a in accounts}
 
 
-def test_report_lists_heavy_accounts_with_split_flags(spark):
+def test_report_lists_heavy_accounts(spark):
     rows = _report_rows()
     n = len(rows)
-    policy = SkewPolicy(min_rows=100, max_keys=10)
-    report = hot_account_report(ledger(spark, rows), min_share=0.05, policy=policy).collect()
+    report = hot_account_report(ledger(spark, rows), min_share=0.05).collect()
     sent, received = _direct_counts(rows)
     expected = {a for a in set(sent) | set(received) if max(sent[a], received[a]) >= 0.05 * n}
     assert [r["acct"] for r in report] == ["HUB", "BUSY"] and set(expected) == {"HUB", "BUSY"}
     hub, busy = report
     assert (hub["received_rows"], hub["sent_rows"]) == (300, 0)
     assert math.isclose(hub["received_share"], 300 / n)
-    assert hub["split_as_payee"] and not hub["split_as_payer"]
-    assert busy["sent_rows"] == 45 and not busy["split_as_payer"]
-
-
-def test_report_without_split_flags_nothing(spark):
-    report = hot_account_report(ledger(spark, _report_rows()), policy=SkewPolicy(min_rows=None)).collect()
-    assert report and not any(r["split_as_payer"] or r["split_as_payee"] for r in report)
+    assert busy["sent_rows"] == 45
 
 
 def test_drift_matches_direct_mean_and_spread(spark):

@@ -1,7 +1,9 @@
 """Plan shape of the feature computation: built-ins only, no pair explosion."""
 
+from ledgerwatch.operators.flows import flow_amounts
 from ledgerwatch.operators.ledger import horizon_value, prepare_ledger
 from ledgerwatch.operators.observations import observation_keys
+from ledgerwatch.operators.summaries import summarize
 from ledgerwatch.plans.features import feature_matrices, key_features
 from tests.ledgers import BOUNDARY_LEDGER, alerts, candidates, ledger
 
@@ -20,3 +22,19 @@ def test_feature_plan_uses_no_python_and_no_cartesian_product(spark):
         plan = _plan(df)
         for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert banned not in plan, banned
+
+
+def test_many_features_read_the_ledger_at_most_three_times(spark, tmp_path):
+    ledger(spark, BOUNDARY_LEDGER).write.parquet(str(tmp_path / "tx"))
+    tx = spark.read.parquet(str(tmp_path / "tx"))
+    keys = observation_keys(alerts(spark, [("A", 40)]), candidates(spark, [("B", 0)]), horizon_value(tx))
+    days = summarize(prepare_ledger(tx))
+    assert [_plan(df).count("FileScan") for df in (days.pairs, days.hours)] == [1, 1]
+    assert "FileScan" not in _plan(key_features(days.checkpoint(), keys.checkpoint()))
+
+
+def test_amounts_alone_need_no_counterparties(spark):
+    tx = ledger(spark, BOUNDARY_LEDGER)
+    keys = observation_keys(alerts(spark, [("A", 40)]), candidates(spark, [("B", 0)]), horizon_value(tx))
+    plan = _plan(flow_amounts(summarize(prepare_ledger(tx)).checkpoint(), keys))
+    assert "counterparty" not in plan

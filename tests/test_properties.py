@@ -4,7 +4,6 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from ledgerwatch.operators.ledger import prepare_ledger
-from ledgerwatch.operators.skew import SkewPolicy
 from ledgerwatch.plans.features import BASE_FEATURES, key_features
 from tests.ledgers import ledger
 
@@ -26,9 +25,9 @@ row = st.tuples(
 )
 
 
-def _features(spark, rows, policy):
+def _features(spark, rows):
     keys = spark.createDataFrame([(a, DAY) for a in ACCOUNTS], "acct string, event_date long")
-    out = key_features(prepare_ledger(ledger(spark, rows)), keys, policy)
+    out = key_features(prepare_ledger(ledger(spark, rows)), keys)
     return {r["acct"]: r.asDict() for r in out.collect()}
 
 
@@ -37,8 +36,8 @@ def _features(spark, rows, policy):
 def test_later_transfers_change_nothing_before_the_point(spark, past, later_days):
     # Made-up ledgers; later rows copy earlier ones onto or after the observation day.
     later = [r[:6] + (DAY + d,) + r[7:] for r, d in zip(past, later_days)]
-    base = _features(spark, past, SkewPolicy(min_rows=None))
-    moved = _features(spark, past + later, SkewPolicy(min_rows=3, max_keys=2))
+    base = _features(spark, past)
+    moved = _features(spark, past + later)
     for acct in ACCOUNTS:
         for col in POINT_IN_TIME:
             assert base[acct][col] == moved[acct][col] or abs(base[acct][col] - moved[acct][col]) < 1e-9, (acct, col)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.shared import documents, numbered
-from ledgerwatch.llm.word_tokens import WordTokens
+from ledgerwatch.llm.word_tokens import word_tokens
 
 Plan = list[tuple[tuple[int, ...], int]]  # lengths that share a sequence, and how many sequences hold just these
 
@@ -117,11 +117,10 @@ def pieces(docs: DataFrame, tokenizer: str, end: int, room: int) -> DataFrame:
     """Each document's ids and an end id, cut into pieces of ``room`` ids; a shorter piece comes first."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordTokens(tokenizer)
+        words = word_tokens(tokenizer)
         for batch in batches:
             rows = []
-            for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = words.ids(text, end)
+            for doc, ids in zip(batch["doc_id"], words.ids(batch["text"], end), strict=True):
                 cuts = [0, *range(len(ids) % room or room, len(ids) + 1, room)]
                 for piece, (start, stop) in enumerate(zip(cuts, cuts[1:], strict=False)):
                     rows.append((doc, piece, start, stop - start, zlib.crc32(ids[start:stop])))

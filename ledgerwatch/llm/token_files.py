@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.shared import documents, shared_folder
-from ledgerwatch.llm.word_tokens import WordTokens
+from ledgerwatch.llm.word_tokens import word_tokens
 
 SIZE = 256
 BLOCK = np.dtype([("start", "<u8"), ("least", "<u4"), ("width", "u1"), ("exceptions", "<u2")])
@@ -156,10 +156,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end: int = 0
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part = TaskContext.get().partitionId()
-        words, out = WordTokens(tokenizer), Writer(os.path.join(folder, f"tokens-{part:06d}"), share)
+        words, out = word_tokens(tokenizer), Writer(os.path.join(folder, f"tokens-{part:06d}"), share)
         for batch in batches:
-            for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
-                out.add(doc, words.ids(text, end))
+            for doc, ids in zip(batch["doc_id"], words.ids(batch["text"], end), strict=True):
+                out.add(doc, ids)
         yield pd.DataFrame({"part": [part], "path": [out.path], "tokens": [out.close()]})
 
     spark = docs.sparkSession

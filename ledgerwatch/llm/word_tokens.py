@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
-import re
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 
@@ -13,33 +15,64 @@ class WordTokens(dict):
 
     Such a tokenizer never joins text across a space that a non-blank character
     follows, so a text is the sum of its words with their leading spaces. Texts
-    with other spacing are encoded in one piece. The mapping holds ids by word
-    and starts afresh at ``most`` words.
+    with other spacing are encoded in one piece: their words that are empty or begin
+    with a blank have None for ids. The mapping holds ids by word and starts afresh
+    at ``most`` words.
     """
 
-    BLANKS = re.compile(r" (?=\s|\Z)")
-
-    def __init__(self, path: str, most: int = 400_000):
+    def __init__(self, path: str, most: int = 900_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.encode, self.most = Tokenizer.from_file(path).encode, most
+        tokenizer = Tokenizer.from_file(path)
+        self.encode, self.most = tokenizer.encode_batch_fast, most  # fast: without offsets in the text
+        vocabulary = tokenizer.get_vocab()
+        self.begins = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that begin with a space
+        self.begins[[i for token, i in vocabulary.items() if token[0] == "Ġ"]] = True
+
+    def plain(self, text: str) -> np.ndarray:
+        return np.array(self.encode([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def learn(self, words: set[str]) -> None:
+        """Encode new words many at a time, and cut where an id begins with a space."""
+        self.update((word, None) for word in words if not word or word[0].isspace())
+        words = iter([word for word in words if word and not word[0].isspace()])
+        while some := list(islice(words, 2000)):
+            ids = self.plain(" " + " ".join(some))
+            starts = np.flatnonzero(self.begins[ids]).tolist()
+            data = ids.tobytes()
+            for word, a, b in zip(some, starts, [*starts[1:], len(ids)], strict=True):
+                self[word] = data[4 * a : 4 * b]
 
-    def plain(self, text: str) -> bytes:
-        return np.array(self.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    def ids(self, texts: Iterable[str | None], end: int, at_once: int = 2_000_000) -> Iterator[np.ndarray]:
+        """For each text all its ids (none if it is missing) and then ``end``; about ``at_once`` characters are held split."""
+        held, size, last = [], 0, end.to_bytes(4, "little")
+        for text in texts:
+            held.append(text or "")
+            size += len(held[-1])
+            if size >= at_once:
+                yield from self.joined(held, last)
+                held, size = [], 0
+        yield from self.joined(held, last)
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.most:
+    def joined(self, texts: list[str], last: bytes) -> Iterator[np.ndarray]:
+        split = [text.split(" ") for text in texts]
+        firsts = [words.pop(0) for words in split]
+        held = set().union(*split)
+        new = held.difference(self)
+        if len(self) + len(new) > self.most:
             self.clear()
-        ids = self[word] = self.plain(f" {word}")
-        return ids
-
-    def ids(self, text: str | None, end: int) -> np.ndarray:
-        """All ids of the text (none if it is missing) and then ``end``."""
-        text = text or ""
-        if self.BLANKS.search(text):
-            found = self.plain(text)
-        else:
-            first, *words = text.split(" ")
-            found = self.plain(first) + b"".join(map(self.__getitem__, words))
-        return np.frombuffer(found + end.to_bytes(4, "little"), "<u4")
+            new = held
+        self.learn(new)
+        for text, first, words in zip(texts, firsts, split, strict=True):
+            try:
+                found = b"".join(map(self.__getitem__, words))
+            except TypeError:
+                first, found = text, b""
+            yield np.frombuffer(self.plain(first).tobytes() + found + last, "<u4")
+
+
+@lru_cache(1)
+def word_tokens(path: str) -> WordTokens:
+    """The same object for all tasks of a Python worker, so that it knows most words already."""
+    return WordTokens(path)

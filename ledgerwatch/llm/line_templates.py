@@ -27,17 +27,19 @@ def recurring_lines(docs: DataFrame, more_than: int, depth: int, constant: float
     """(text_hash, lines): hashes of the lines to drop from each text that has any."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     texts = docs.select(text.alias("text")).withColumn("text_hash", F.xxhash64("text"))
-    split = texts.select("text_hash", F.explode(F.array_distinct(lines(F.col("text")))).alias("line"))
-    split = split.select("text_hash", F.xxhash64("line").alias("line_hash"), tokens(F.col("line")).alias("tokens"))
-    split = split.withColumn("leaf", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, depth)))
+    texts = texts.withColumn("words", words(F.col("text")))
+    content = F.coalesce(F.array_min(window_hashes("words"))["hash"], F.lit(0))
+    split = texts.select("text_hash", content.alias("content"), F.explode(F.array_distinct(lines(F.col("text")))).alias("line"))
+    leaf = F.transform(F.array(tokens(F.col("line"))), lambda t: F.xxhash64(F.size(t), F.slice(t, 1, depth)))[0]
+    split = split.withColumn("leaf", leaf)
 
     # First the leaves alone, as hashes: most lines share theirs with no other document and go no further.
-    content = texts.select("text_hash", words(F.col("text")).alias("words")).select("text_hash", window_hashes("words").alias("windows"))
-    content = content.select("text_hash", F.array_min("windows")["hash"].alias("content")).fillna(0, "content").distinct()
-    paths = split.select("text_hash", "leaf").distinct().join(content, "text_hash")
-    contents = paths.select("text_hash", "leaf", "content").checkpoint()
+    contents = split.select("text_hash", "leaf", "content").distinct().checkpoint()
     leaves = widespread(contents, ["leaf"], more_than)
-    shared = split.join(leaves, "leaf").distinct().join(contents, ["text_hash", "leaf"]).checkpoint()
+    # The lines travel as plain text, which takes far less room than their tokens.
+    shared = split.select("text_hash", "leaf", "line").join(leaves, "leaf").distinct().join(contents, ["text_hash", "leaf"])
+    shared = shared.select("text_hash", "leaf", "content", F.xxhash64("line").alias("line_hash"), tokens(F.col("line")).alias("tokens"))
+    shared = shared.checkpoint()
 
     places = shared.select("leaf", F.posexplode("tokens").alias("place", "token")).groupBy("leaf", "place", "token").count()
     fixed = places.filter(F.col("count") > more_than).groupBy("leaf").agg(F.collect_set(F.xxhash64("place", "token")).alias("fixed"))

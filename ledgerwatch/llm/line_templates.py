@@ -12,44 +12,62 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.line_frequency import with_text
-from ledgerwatch.llm.shared import documents, free_name
-from ledgerwatch.llm.text_columns import lines, widespread, window_hashes, words
+from ledgerwatch.llm.shared import documents, free_name, let
+from ledgerwatch.llm.text_columns import lines, widespread, words
 
 FIELD = "<*>"
 
 
-def tokens(line: Column) -> Column:
-    """A line's words; those with a digit are fields from the start."""
-    return F.transform(words(line), lambda w: F.when(w.rlike("[0-9]"), FIELD).otherwise(w))
+def token(word: Column) -> Column:
+    """The word itself, or a field if it has a digit."""
+    return F.when(word.rlike("[0-9]"), FIELD).otherwise(word)
+
+
+def leaf_of(line: Column, depth: int) -> Column:
+    """The leaf of the tree that a line's number of tokens and its leading tokens lead to."""
+    return let(words(line), lambda held: F.xxhash64(F.size(held), F.transform(F.slice(held, 1, depth), token)))
+
+
+def content_of(text: Column) -> Column:
+    """What copies of a text with a few changes mostly share: the smallest hash of three consecutive words."""
+
+    def smallest(held: Column) -> Column:
+        firsts = F.slice(held, 1, F.greatest(F.size(held) - 2, F.lit(0)))
+        return F.array_min(F.transform(firsts, lambda word, i: F.xxhash64(word, F.get(held, i + 1), F.get(held, i + 2))))
+
+    return F.coalesce(let(words(text), smallest), F.lit(0))
 
 
 def recurring_lines(docs: DataFrame, more_than: int, depth: int, constant: float) -> DataFrame:
     """(text_hash, lines): hashes of the lines to drop from each text that has any."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    texts = docs.select(text.alias("text")).withColumn("text_hash", F.xxhash64("text"))
-    texts = texts.withColumn("words", words(F.col("text")))
-    content = F.coalesce(F.array_min(window_hashes("words"))["hash"], F.lit(0))
-    split = texts.select("text_hash", content.alias("content"), F.explode(F.array_distinct(lines(F.col("text")))).alias("line"))
-    leaf = F.transform(F.array(tokens(F.col("line"))), lambda t: F.xxhash64(F.size(t), F.slice(t, 1, depth)))[0]
-    split = split.withColumn("leaf", leaf)
-
-    # First the leaves alone, as hashes: most lines share theirs with no other document and go no further.
-    contents = split.select("text_hash", "leaf", "content").distinct().checkpoint()
-    leaves = widespread(contents, ["leaf"], more_than)
-    # The lines travel as plain text, which takes far less room than their tokens.
-    shared = split.select("text_hash", "leaf", "line").join(leaves, "leaf").distinct().join(contents, ["text_hash", "leaf"])
-    shared = shared.select("text_hash", "leaf", "content", F.xxhash64("line").alias("line_hash"), tokens(F.col("line")).alias("tokens"))
-    shared = shared.checkpoint()
-
-    places = shared.select("leaf", F.posexplode("tokens").alias("place", "token")).groupBy("leaf", "place", "token").count()
-    fixed = places.filter(F.col("count") > more_than).groupBy("leaf").agg(F.collect_set(F.xxhash64("place", "token")).alias("fixed"))
-    parsed = shared.join(fixed, "leaf")
+    texts = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+
+    # The content is bound inside the exploded expression, so that it is computed once a text and not once a line.
+    def use(line: Column, content: Column) -> Column:
+        return F.struct(leaf_of(line, depth).alias("leaf"), F.xxhash64(line).alias("line_hash"), content.alias("content"))
+
+    uses = let(content_of(F.col("text")), lambda content: F.transform(lines(F.col("text")), lambda line: use(line, content)))
+    uses = texts.select(F.xxhash64("text").alias("text_hash"), F.inline(uses)).distinct().checkpoint()
+    leaves = widespread(uses.select("text_hash", "leaf", "content").distinct(), ["leaf"], more_than)
+    uses = uses.join(leaves, "leaf").checkpoint()
+
+    # Each different line is parsed once, and weighs as much as the texts that have it.
+    weights = uses.groupBy("line_hash").agg(F.count("*").alias("texts"))
+    parsed = texts.select(F.explode(lines(F.col("text"))).alias("line")).distinct()
+    parsed = parsed.withColumn("line_hash", F.xxhash64("line")).join(weights, "line_hash")
+    parsed = parsed.select("line_hash", "texts", leaf_of(F.col("line"), depth).alias("leaf"), "line").checkpoint()
+    parsed = parsed.withColumn("tokens", F.transform(words(F.col("line")), token)).drop("line")
+
+    places = parsed.select("leaf", "texts", F.posexplode("tokens").alias("place", "token"))
+    places = places.groupBy("leaf", "place", "token").agg(F.sum("texts").alias("texts")).filter(F.col("texts") > more_than)
+    fixed = places.groupBy("leaf").agg(F.collect_set(F.xxhash64("place", "token")).alias("fixed"))
     template = F.transform("tokens", lambda t, i: F.when(F.array_contains("fixed", F.xxhash64(i, t)), t).otherwise(FIELD))
-    parsed = parsed.withColumn("template", template)
+    parsed = parsed.join(fixed, "leaf").select("leaf", "line_hash", template.alias("template"))
     known = F.size(F.filter("template", lambda t: t != FIELD)) >= constant * F.size("template")
-    parsed = parsed.filter(known).select("text_hash", "line_hash", "content", F.xxhash64("leaf", "template").alias("template"))
-    once = parsed.select("text_hash", "content", "template").distinct()
-    found = parsed.join(widespread(once, ["template"], more_than), "template")
+    parsed = parsed.filter(known).select("line_hash", F.xxhash64("leaf", "template").alias("template"))
+
+    named = uses.join(parsed, "line_hash").select("text_hash", "content", "line_hash", "template").checkpoint()
+    found = named.join(widespread(named.drop("line_hash").distinct(), ["template"], more_than), "template")
     return found.groupBy("text_hash").agg(F.collect_set("line_hash").alias("lines"))
 
 

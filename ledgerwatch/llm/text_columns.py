@@ -14,7 +14,7 @@ def words(text: Column) -> Column:
 
 def lines(text: Column) -> Column:
     """Lines that have a word."""
-    return F.filter(F.split(text, "\n"), lambda line: F.length(F.trim(F.translate(line, "\t\x0b\x0c\r", ""))) > 0)
+    return F.filter(F.split(text, "\n"), lambda line: F.ltrim(line, F.lit(" \t\x0b\x0c\r")) != "")
 
 
 def window_hashes(words: str) -> Column:

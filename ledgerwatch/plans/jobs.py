@@ -37,6 +37,7 @@ from ledgerwatch.operators.ledger import (
     transaction_flags as flags_op,
 )
 from ledgerwatch.operators.ledger import ledger_horizon as ledger_horizon_op
+from ledgerwatch.operators.money_trail import money_trail
 from ledgerwatch.operators.observations import (
     backdated_observations as backdated_op,
     distinct_positives as distinct_positives_op,
@@ -355,6 +356,13 @@ def hot_account_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rounded(hot_account_report_op(_Inputs(spark, data_dir).ledger))
 
 
+def alerted_money_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account that money from alerted accounts could have reached, over how few transfers and how early."""
+    ensure_checkpoint_dir(spark)
+    ledger, alerts, _ = load_inputs(spark, data_dir)
+    return money_trail(ledger, alerts)
+
+
 def feature_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and spread of each of the 62 model features per matrix and observation day."""
     m = _matrices(spark, data_dir)

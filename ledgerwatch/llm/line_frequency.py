@@ -31,17 +31,16 @@ def repeated_words(ordered: str) -> Column:
 
 
 def measured(docs: DataFrame, host: str) -> DataFrame:
-    """Counts of every text, what identifies it, and its lines as (hash, words)."""
+    """Counts of every text, its hash, and its lines as (hash, words)."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select("doc_id", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), text.alias("text"))
     rows = rows.withColumns({"words": words(F.col("text")), "lines": lines(F.col("text"))})
-    rows = rows.withColumn("windows", F.sort_array(window_hashes("words")))
+    rows = rows.withColumn("windows", F.sort_array(window_hashes(F.col("words"))))
     removed = F.length("text") - F.length(F.translate("text", SYMBOLS, ""))
     return rows.select(
         "doc_id",
         "host",
         F.xxhash64("text").alias("text_hash"),
-        F.coalesce(F.get("windows", F.lit(0))["hash"], F.xxhash64("text")).alias("content"),
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         removed.cast("long").alias("n_symbols"),
@@ -61,12 +60,14 @@ def judged(docs: DataFrame, host: str = "source", max_documents: int = 20, max_r
     words; rows without a host form one host; repeated rows are judged alike.
     """
     rows = measured(docs, host).checkpoint()
-    texts = rows.dropDuplicates(["host", "text_hash"]).select("host", "text_hash", "content", F.explode("lines").alias("x"))
-    texts = texts.select("host", "text_hash", "content", "x.*")
-    once = texts.select("host", "text_hash", "content", "line").distinct()
-    found = texts.join(widespread(once, ["host", "line"], max_documents), ["host", "line"])
+    held = rows.dropDuplicates(["host", "text_hash"]).select("host", "text_hash", F.explode("lines").alias("x"))
+    held = held.select("host", "text_hash", "x.*")
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    texts = docs.select(F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    once = held.select("host", "text_hash", "line").distinct()
+    found = held.join(widespread(once, texts, ["host", "line"], max_documents), ["host", "line"])
     found = found.groupBy("host", "text_hash").agg(F.sum("size").alias("n_removed"), F.collect_set("line").alias("widespread"))
-    rows = rows.drop("lines", "content").join(found, ["host", "text_hash"], "left")
+    rows = rows.drop("lines").join(found, ["host", "text_hash"], "left")
     gone = F.coalesce("n_removed", F.lit(0))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return rows.withColumns({"n_removed": gone, "base_failed": failed, "kept": ~failed & (gone <= max_removed * F.col("n_words"))})

@@ -28,28 +28,17 @@ def leaf_of(line: Column, depth: int) -> Column:
     return let(words(line), lambda held: F.xxhash64(F.size(held), F.transform(F.slice(held, 1, depth), token)))
 
 
-def content_of(text: Column) -> Column:
-    """What copies of a text with a few changes mostly share: the smallest hash of three consecutive words."""
-
-    def smallest(held: Column) -> Column:
-        firsts = F.slice(held, 1, F.greatest(F.size(held) - 2, F.lit(0)))
-        return F.array_min(F.transform(firsts, lambda word, i: F.xxhash64(word, F.get(held, i + 1), F.get(held, i + 2))))
-
-    return F.coalesce(let(words(text), smallest), F.lit(0))
-
-
 def recurring_lines(docs: DataFrame, more_than: int, depth: int, constant: float) -> DataFrame:
     """(text_hash, lines): hashes of the lines to drop from each text that has any."""
     texts = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    texts = texts.select(F.xxhash64("text").alias("text_hash"), "text")
 
-    # The content is bound inside the exploded expression, so that it is computed once a text and not once a line.
-    def use(line: Column, content: Column) -> Column:
-        return F.struct(leaf_of(line, depth).alias("leaf"), F.xxhash64(line).alias("line_hash"), content.alias("content"))
+    def use(line: Column) -> Column:
+        return F.struct(leaf_of(line, depth).alias("leaf"), F.xxhash64(line).alias("line_hash"))
 
-    uses = let(content_of(F.col("text")), lambda content: F.transform(lines(F.col("text")), lambda line: use(line, content)))
-    uses = texts.select(F.xxhash64("text").alias("text_hash"), F.inline(uses)).distinct().checkpoint()
-    leaves = widespread(uses.select("text_hash", "leaf", "content").distinct(), ["leaf"], more_than)
-    uses = uses.join(leaves, "leaf").checkpoint()
+    uses = texts.select("text_hash", F.inline(F.transform(lines(F.col("text")), use))).distinct().checkpoint()
+    leaves = uses.select("text_hash", "leaf").distinct().groupBy("leaf").count().filter(F.col("count") > more_than)
+    uses = uses.join(leaves.select("leaf"), "leaf").checkpoint()
 
     # Each different line is parsed once, and weighs as much as the texts that have it.
     weights = uses.groupBy("line_hash").agg(F.count("*").alias("texts"))
@@ -66,8 +55,8 @@ def recurring_lines(docs: DataFrame, more_than: int, depth: int, constant: float
     known = F.size(F.filter("template", lambda t: t != FIELD)) >= constant * F.size("template")
     parsed = parsed.filter(known).select("line_hash", F.xxhash64("leaf", "template").alias("template"))
 
-    named = uses.join(parsed, "line_hash").select("text_hash", "content", "line_hash", "template").checkpoint()
-    found = named.join(widespread(named.drop("line_hash").distinct(), ["template"], more_than), "template")
+    named = uses.join(parsed, "line_hash").select("text_hash", "line_hash", "template").checkpoint()
+    found = named.join(widespread(named.drop("line_hash").distinct(), texts, ["template"], more_than), "template")
     return found.groupBy("text_hash").agg(F.collect_set("line_hash").alias("lines"))
 
 

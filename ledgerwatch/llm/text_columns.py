@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.llm.shared import let
+
 BLANKS = "[\\x09-\\x0D ]+"  # what separates words
+STEP, STEPS = 8, 4  # a passage is four steps of eight runs of words
 
 
 def words(text: Column) -> Column:
@@ -17,26 +20,62 @@ def lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: F.ltrim(line, F.lit(" \t\x0b\x0c\r")) != "")
 
 
-def window_hashes(words: str) -> Column:
-    """(hash, place) of every three consecutive words of the array column ``words``."""
-    held = F.col(words)
-    firsts = F.slice(held, 1, F.greatest(F.size(held) - 2, F.lit(0)))
+def window_hashes(held: Column, size: int = 3) -> Column:
+    """(hash, place) of every ``size`` consecutive words of the array ``held``."""
+    firsts = F.slice(held, 1, F.greatest(F.size(held) - (size - 1), F.lit(0)))
 
     def window(word: Column, i: Column) -> Column:
-        return F.struct(F.xxhash64(word, F.get(held, i + 1), F.get(held, i + 2)).alias("hash"), i.alias("place"))
+        return F.struct(F.xxhash64(word, *[F.get(held, i + k) for k in range(1, size)]).alias("hash"), i.alias("place"))
 
     return F.transform(firsts, window)
 
 
-def widespread(found: DataFrame, by: list[str], more_than: int) -> DataFrame:
+def copied_texts(texts: DataFrame) -> DataFrame:
+    """(text_hash, document): for each text that is a copy with a few changes, what all copies of its document share.
+
+    A text is a copy if others have at least half of its five-word runs and no
+    passage of about 40 words is its own. So texts that share boilerplate, however
+    much, stay different documents if each has a passage of its own. Texts too
+    short for such a passage are never copies. ``texts`` has text_hash and text,
+    with or without repeated rows.
+    """
+    # Every second run, chosen by its hash, is enough to recognise a passage.
+    def chosen(held: Column) -> Column:
+        def row(got: Column, run: Column) -> Column:
+            return F.struct((F.size(held) - 4).alias("runs"), F.size(got).alias("held_runs"), run["hash"].alias("hash"), run["place"].alias("place"))
+
+        half = F.filter(window_hashes(held, 5), lambda run: run["hash"].bitwiseAND(F.lit(1)) == 0)
+        return F.when(F.size(held) - 4 >= STEP * STEPS, let(half, lambda got: F.transform(got, lambda run: row(got, run))))
+
+    # All is bound inside the exploded expression, and the generator is an outer one, so that Spark evaluates it once a text.
+    runs = texts.select("text_hash", F.inline_outer(let(words(F.col("text")), chosen)))
+
+    # Of the texts that have a run, the one with the largest hash stands for all.
+    shared = runs.groupBy("hash").agg(F.min("text_hash").alias("other"), F.max("text_hash").alias("document"))
+    shared = shared.filter("other < document").drop("other")
+    text, last = ["text_hash", "runs", "held_runs"], F.floor(F.col("runs") / STEP).cast("int") - 1
+    step = F.least(F.floor(F.col("place") / STEP).cast("int"), last)
+    met = runs.join(shared, "hash").select(*text, step.alias("step"), "place", "document")
+    place = F.expr(f"shiftleft(1L, place - {STEP} * step)")
+    met = met.groupBy(*text, "step").agg(F.max("document").alias("document"), F.bit_count(F.bit_or(place)).alias("met"))
+
+    first = F.greatest(F.col("step") - (STEPS - 1), F.lit(0))
+    passages = F.explode(F.sequence(first, F.least("step", last - (STEPS - 1)))).alias("passage")
+    met = met.select(*text, "document", first.alias("first"), "met", passages)
+    once = F.when(F.col("passage") == F.col("first"), F.col("met"))
+    met = met.groupBy(*text, "passage").agg(F.max("document").alias("document"), F.sum(once).alias("met"))
+    met = met.groupBy(*text).agg(F.min("document").alias("document"), F.sum("met").alias("met"), F.count("*").alias("passages"))
+    return met.filter((F.col("passages") == last - (STEPS - 2)) & (2 * F.col("met") >= F.col("held_runs"))).select("text_hash", "document")
+
+
+def widespread(found: DataFrame, texts: DataFrame, by: list[str], more_than: int) -> DataFrame:
     """Groups ``by`` that occur in more than ``more_than`` different documents.
 
-    ``found`` has a row for each text and group, and ``content``: the smallest hash
-    of the text's word triples, which copies with a few changes mostly share.
-    Copies count as one document; where a group also has more copies of one
-    document than twice its different ones, the different ones are taken for
-    changed copies and the group stays out.
+    ``found`` has a row for each text_hash and group, ``texts`` the text of each
+    text_hash. Copies with a few changes count as one document.
     """
-    each = found.groupBy(*by, "content").agg(F.count("*").alias("copies"))
-    spread = each.groupBy(*by).agg(F.count("*").alias("documents"), F.max("copies").alias("copies"))
-    return spread.filter((F.col("documents") > more_than) & (2 * F.col("documents") > F.col("copies"))).select(*by)
+    often = found.groupBy(*by).count().filter(F.col("count") > more_than).drop("count")
+    found = found.join(often, by).select("text_hash", *by).checkpoint()
+    copies = copied_texts(texts.join(found.select("text_hash").distinct(), "text_hash", "left_semi"))
+    each = found.join(copies, "text_hash", "left").select(*by, F.coalesce("document", "text_hash").alias("document")).distinct()
+    return each.groupBy(*by).count().filter(F.col("count") > more_than).select(*by)

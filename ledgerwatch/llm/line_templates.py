@@ -52,7 +52,8 @@ def recurring_lines(docs: DataFrame, more_than: int, depth: int, constant: float
     fixed = places.groupBy("leaf").agg(F.collect_set(F.xxhash64("place", "token")).alias("fixed"))
     template = F.transform("tokens", lambda t, i: F.when(F.array_contains("fixed", F.xxhash64(i, t)), t).otherwise(FIELD))
     parsed = parsed.join(fixed, "leaf").select("leaf", "line_hash", template.alias("template"))
-    known = F.size(F.filter("template", lambda t: t != FIELD)) >= constant * F.size("template")
+    n_fixed, n_words = (F.size(F.filter(name, lambda t: t != FIELD)) for name in ("template", "tokens"))
+    known = (n_fixed >= constant * n_words) & (n_fixed >= F.least(F.lit(3), constant * F.size("template")))
     parsed = parsed.filter(known).select("line_hash", F.xxhash64("leaf", "template").alias("template"))
 
     named = uses.join(parsed, "line_hash").select("text_hash", "line_hash", "template").checkpoint()
@@ -63,7 +64,8 @@ def recurring_lines(docs: DataFrame, more_than: int, depth: int, constant: float
 def without_recurring_lines(docs: DataFrame, more_than: int = 20, depth: int = 3, constant: float = 0.5) -> DataFrame:
     """Drop every line whose template more than ``more_than`` different documents have.
 
-    A template needs at least the share ``constant`` of its tokens fixed. All rows
+    A template needs at least the share ``constant`` of its tokens without digits
+    fixed, and three fixed tokens, or that share of all tokens if it is less. All rows
     and columns stay, n_chars follows the text. Copies of a document count once
     and lose only what different documents share. Missing texts stay missing; a
     text may end up empty.

@@ -277,3 +277,12 @@ def test_lines_of_recurring_templates_go(spark, docs, nothing):
     assert same.columns == docs.columns and same.count() == len(TEXTS) + 3
     assert all(by_id(same)[k]["text"] == t for k, t in enumerate(TEXTS))
     assert line_templates.without_recurring_lines(nothing).count() == 0
+
+
+def test_access_lines_go_though_most_of_their_tokens_have_digits(spark):
+    def line(k):  # a made-up access line
+        return f'10.0.0.{k} - - [10/Oct/2000:13:55:{k} -0700] "GET /a{k} HTTP/1.1" 200 {2326 + k}'
+
+    rows = [(k, f"{prose(900 + k, 30)}\n{line(k)}", None, "a", 0, "", "", 0) for k in range(40)]
+    found = by_id(line_templates.without_recurring_lines(spark.createDataFrame(rows, SCHEMA)))
+    assert all(found[k]["text"] == prose(900 + k, 30) for k in range(40))

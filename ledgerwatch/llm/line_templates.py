@@ -16,6 +16,7 @@ from ledgerwatch.llm.shared import documents, free_name, let
 from ledgerwatch.llm.text_columns import lines, widespread, words
 
 FIELD = "<*>"
+SHARES = (0.5, 0.05, 0.0)  # of a leaf's texts: high for fields with few values, low for leaves with many templates
 
 
 def token(word: Column) -> Column:
@@ -49,12 +50,16 @@ def recurring_lines(docs: DataFrame, more_than: int, depth: int, constant: float
 
     places = parsed.select("leaf", "texts", F.posexplode("tokens").alias("place", "token"))
     places = places.groupBy("leaf", "place", "token").agg(F.sum("texts").alias("texts")).filter(F.col("texts") > more_than)
-    fixed = places.groupBy("leaf").agg(F.collect_set(F.xxhash64("place", "token")).alias("fixed"))
+    # A line has a template for each share that a fixed token may need, and goes if any of them recurs.
+    places = places.join(parsed.groupBy("leaf").agg(F.sum("texts").alias("total")), "leaf")
+    sets = [F.collect_set(F.when(F.col("texts") > share * F.col("total"), F.xxhash64("place", "token"))) for share in SHARES]
+    fixed = places.groupBy("leaf").agg(F.array_distinct(F.array(*map(F.sort_array, sets))).alias("sets"))
+    fixed = fixed.select("leaf", F.explode("sets").alias("fixed"))
     template = F.transform("tokens", lambda t, i: F.when(F.array_contains("fixed", F.xxhash64(i, t)), t).otherwise(FIELD))
     parsed = parsed.join(fixed, "leaf").select("leaf", "line_hash", template.alias("template"))
     n_fixed, n_words = (F.size(F.filter(name, lambda t: t != FIELD)) for name in ("template", "tokens"))
     known = (n_fixed >= constant * n_words) & (n_fixed >= F.least(F.lit(3), constant * F.size("template")))
-    parsed = parsed.filter(known).select("line_hash", F.xxhash64("leaf", "template").alias("template"))
+    parsed = parsed.filter(known).select("line_hash", F.xxhash64("leaf", "template").alias("template")).distinct()
 
     named = uses.join(parsed, "line_hash").select("text_hash", "line_hash", "template").checkpoint()
     found = named.join(widespread(named.drop("line_hash").distinct(), texts, ["template"], more_than), "template")

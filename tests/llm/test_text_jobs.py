@@ -286,3 +286,10 @@ def test_access_lines_go_though_most_of_their_tokens_have_digits(spark):
     rows = [(k, f"{prose(900 + k, 30)}\n{line(k)}", None, "a", 0, "", "", 0) for k in range(40)]
     found = by_id(line_templates.without_recurring_lines(spark.createDataFrame(rows, SCHEMA)))
     assert all(found[k]["text"] == prose(900 + k, 30) for k in range(40))
+
+
+def test_values_that_many_texts_have_are_still_fields(spark):
+    names, cities = ([prose(seed + k, 1) + "x" * k for k in range(12)] for seed in (1000, 1100))
+    rows = [(k, f"{prose(1200 + k, 30)}\nSession was opened for {names[k % 12]} from {cities[k // 12 % 12]} today", None, "a", 0, "", "", 0) for k in range(288)]
+    found = by_id(line_templates.without_recurring_lines(spark.createDataFrame(rows, SCHEMA)))
+    assert all(found[k]["text"] == prose(1200 + k, 30) for k in range(288))

@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.shared import documents, free_name
-from ledgerwatch.llm.text_columns import lines, widespread, window_hashes, words
+from ledgerwatch.llm.text_columns import line_parts, lines, widespread, window_hashes, words
 
 SYMBOLS = "#*$%&|<>"
 
 
-def line_hash(line: Column) -> Column:
-    """Equal for lines that differ only in case, blanks and numbers."""
-    return F.xxhash64(F.regexp_replace(F.regexp_replace(F.lower(line), "[0-9]+", "0"), "[\\x09-\\x0D ]+", ""))
+def line_hash(host: Column, line: Column) -> Column:
+    """Equal for lines of a host that differ only in case, blanks and numbers."""
+    return F.xxhash64(host, F.regexp_replace(F.regexp_replace(F.lower(line), "[0-9]+", "0"), "[\\x09-\\x0D ]+", ""))
 
 
 def repeated_words(ordered: str) -> Column:
@@ -31,7 +31,7 @@ def repeated_words(ordered: str) -> Column:
 
 
 def measured(docs: DataFrame, host: str) -> DataFrame:
-    """Counts of every text, its hash, and its lines as (hash, words)."""
+    """Counts of every text, a hash of it and its host, and its lines as ``line_parts``."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select("doc_id", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), text.alias("text"))
     rows = rows.withColumns({"words": words(F.col("text")), "lines": lines(F.col("text"))})
@@ -39,14 +39,13 @@ def measured(docs: DataFrame, host: str) -> DataFrame:
     removed = F.length("text") - F.length(F.translate("text", SYMBOLS, ""))
     return rows.select(
         "doc_id",
-        "host",
-        F.xxhash64("text").alias("text_hash"),
+        F.xxhash64("host", "text").alias("text_hash"),
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         removed.cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         repeated_words("windows").cast("long").alias("n_repeat_words"),
-        F.transform("lines", lambda x: F.struct(line_hash(x).alias("line"), F.size(words(x)).alias("size"))).alias("lines"),
+        F.transform("lines", lambda x: line_parts(x, line_hash(F.col("host"), x))).alias("lines"),
     )
 
 
@@ -60,14 +59,13 @@ def judged(docs: DataFrame, host: str = "source", max_documents: int = 20, max_r
     words; rows without a host form one host; repeated rows are judged alike.
     """
     rows = measured(docs, host).checkpoint()
-    held = rows.dropDuplicates(["host", "text_hash"]).select("host", "text_hash", F.explode("lines").alias("x"))
-    held = held.select("host", "text_hash", "x.*")
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    texts = docs.select(F.xxhash64(text).alias("text_hash"), text.alias("text"))
-    once = held.select("host", "text_hash", "line").distinct()
-    found = held.join(widespread(once, texts, ["host", "line"], max_documents), ["host", "line"])
-    found = found.groupBy("host", "text_hash").agg(F.sum("size").alias("n_removed"), F.collect_set("line").alias("widespread"))
-    rows = rows.drop("lines").join(found, ["host", "text_hash"], "left")
+    texts = rows.groupBy("text_hash").agg(F.first("lines").alias("lines")).checkpoint()
+    different = texts.select("text_hash", F.array_distinct("lines").alias("lines"))
+    once = texts.select("text_hash", F.explode(F.array_distinct("lines.line")).alias("line"))
+    found = texts.select("text_hash", F.inline("lines")).select("text_hash", "line", "size")
+    found = found.join(widespread(once, different, ["line"], max_documents), "line")
+    found = found.groupBy("text_hash").agg(F.sum("size").alias("n_removed"), F.collect_set("line").alias("widespread"))
+    rows = rows.drop("lines").join(found, "text_hash", "left")
     gone = F.coalesce("n_removed", F.lit(0))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return rows.withColumns({"n_removed": gone, "base_failed": failed, "kept": ~failed & (gone <= max_removed * F.col("n_words"))})
@@ -75,13 +73,13 @@ def judged(docs: DataFrame, host: str = "source", max_documents: int = 20, max_r
 
 def cleaned(docs: DataFrame, host: str = "source") -> DataFrame:
     """Keep the documents that pass, without their widespread lines; other columns stay, n_chars follows the text."""
-    names = {name: free_name(docs, name) for name in ("host_", "hash_", "gone_", "kept_")}
-    own = {"host_": F.coalesce(F.col(host).cast("string"), F.lit("")), "hash_": F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))}
-    verdicts = judged(docs, host).groupBy(F.col("host").alias(names["host_"]), F.col("text_hash").alias(names["hash_"]))
-    verdicts = verdicts.agg(F.first("kept").alias(names["kept_"]), F.first("widespread").alias(names["gone_"])).filter(names["kept_"])
-    rows = docs.withColumns({names[k]: v for k, v in own.items()}).join(verdicts, [names["host_"], names["hash_"]])
-    gone = F.col(names["gone_"])
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda x: ~F.array_contains(gone, line_hash(x))), "\n")
+    own, gone, kept = (free_name(docs, name) for name in ("own_hash", "gone_lines", "kept_text"))
+    source = F.coalesce(F.col(host).cast("string"), F.lit(""))
+    verdicts = judged(docs, host).groupBy(F.col("text_hash").alias(own))
+    verdicts = verdicts.agg(F.first("kept").alias(kept), F.first("widespread").alias(gone)).filter(F.col(kept))
+    rows = docs.withColumn(own, F.xxhash64(source, F.coalesce(F.col("text").cast("string"), F.lit("")))).join(verdicts, own)
+    gone = F.col(gone)
+    left = F.array_join(F.filter(F.split("text", "\n"), lambda x: ~F.array_contains(gone, line_hash(source, x))), "\n")
     return with_text(rows, F.when(gone.isNull(), F.col("text")).otherwise(left)).select(*docs.columns)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.llm.line_frequency import with_text
 from ledgerwatch.llm.shared import documents, free_name, let
-from ledgerwatch.llm.text_columns import lines, widespread, words
+from ledgerwatch.llm.text_columns import line_parts, lines, widespread, words
 
 FIELD = "<*>"
 SHARES = (0.5, 0.05, 0.0)  # of a leaf's texts: high for fields with few values, low for leaves with many templates
@@ -62,7 +62,10 @@ def recurring_lines(docs: DataFrame, more_than: int, depth: int, constant: float
     parsed = parsed.filter(known).select("line_hash", F.xxhash64("leaf", "template").alias("template")).distinct()
 
     named = uses.join(parsed, "line_hash").select("text_hash", "line_hash", "template").checkpoint()
-    found = named.join(widespread(named.drop("line_hash").distinct(), texts, ["template"], more_than), "template")
+    parts = F.array_distinct(F.transform(lines(F.col("text")), lambda x: line_parts(x, F.xxhash64(x))))
+    held = texts.join(named.select("text_hash").distinct(), "text_hash", "left_semi").select("text_hash", parts.alias("lines"))
+    held = held.groupBy("text_hash").agg(F.first("lines").alias("lines")).checkpoint()
+    found = named.join(widespread(named.drop("line_hash").distinct(), held, ["template"], more_than), "template")
     return found.groupBy("text_hash").agg(F.collect_set("line_hash").alias("lines"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.llm.shared import let
 
 BLANKS = "[\\x09-\\x0D ]+"  # what separates words
-STEP, STEPS = 8, 4  # a passage is four steps of eight runs of words
+ENDS = 5  # words at either end of a line by which its changed forms are recognised
 
 
 def words(text: Column) -> Column:
@@ -30,52 +30,54 @@ def window_hashes(held: Column, size: int = 3) -> Column:
     return F.transform(firsts, window)
 
 
-def copied_texts(texts: DataFrame) -> DataFrame:
-    """(text_hash, document): for each text that is a copy with a few changes, what all copies of its document share.
+def line_parts(line: Column, key: Column) -> Column:
+    """A line as ``copied_texts`` reads it: its ``key``, its words, and hashes of its first and last ones."""
 
-    A text is a copy if others have at least half of its five-word runs and no
-    passage of about 40 words is its own. So texts that share boilerplate, however
-    much, stay different documents if each has a passage of its own. Texts too
-    short for such a passage are never copies. ``texts`` has text_hash and text,
-    with or without repeated rows.
+    def parts(held: Column) -> Column:
+        last = F.slice(held, F.greatest(F.size(held) - (ENDS - 1), F.lit(1)), ENDS)
+        ends = F.xxhash64(F.slice(held, 1, ENDS)).alias("head"), F.xxhash64(last).alias("tail")
+        return F.struct(key.alias("line"), F.size(held).alias("size"), *ends)
+
+    return let(words(line), parts)
+
+
+def copied_texts(held: DataFrame, more_than: int) -> DataFrame:
+    """(text_hash, document): for each text that is a copy with a few changes, what its other copies mostly share.
+
+    Only texts that lines of more than ``more_than`` texts mostly cover can be such
+    copies. They are if most of what they hold outside these lines are changed lines:
+    more than ``more_than`` of the covered texts have a line with the same first or
+    last words. So pages that share boilerplate, however much, stay different
+    documents if what is left of them is their own. ``held`` has the different lines
+    of each text, as ``line_parts`` gives them, in the array ``lines``.
     """
-    # Every second run, chosen by its hash, is enough to recognise a passage.
-    def chosen(held: Column) -> Column:
-        def row(got: Column, run: Column) -> Column:
-            return F.struct((F.size(held) - 4).alias("runs"), F.size(got).alias("held_runs"), run["hash"].alias("hash"), run["place"].alias("place"))
-
-        half = F.filter(window_hashes(held, 5), lambda run: run["hash"].bitwiseAND(F.lit(1)) == 0)
-        return F.when(F.size(held) - 4 >= STEP * STEPS, let(half, lambda got: F.transform(got, lambda run: row(got, run))))
-
-    # All is bound inside the exploded expression, and the generator is an outer one, so that Spark evaluates it once a text.
-    runs = texts.select("text_hash", F.inline_outer(let(words(F.col("text")), chosen)))
-
-    # Of the texts that have a run, the one with the largest hash stands for all.
-    shared = runs.groupBy("hash").agg(F.min("text_hash").alias("other"), F.max("text_hash").alias("document"))
-    shared = shared.filter("other < document").drop("other")
-    text, last = ["text_hash", "runs", "held_runs"], F.floor(F.col("runs") / STEP).cast("int") - 1
-    step = F.least(F.floor(F.col("place") / STEP).cast("int"), last)
-    met = runs.join(shared, "hash").select(*text, step.alias("step"), "place", "document")
-    place = F.expr(f"shiftleft(1L, place - {STEP} * step)")
-    met = met.groupBy(*text, "step").agg(F.max("document").alias("document"), F.bit_count(F.bit_or(place)).alias("met"))
-
-    first = F.greatest(F.col("step") - (STEPS - 1), F.lit(0))
-    passages = F.explode(F.sequence(first, F.least("step", last - (STEPS - 1)))).alias("passage")
-    met = met.select(*text, "document", first.alias("first"), "met", passages)
-    once = F.when(F.col("passage") == F.col("first"), F.col("met"))
-    met = met.groupBy(*text, "passage").agg(F.max("document").alias("document"), F.sum(once).alias("met"))
-    met = met.groupBy(*text).agg(F.min("document").alias("document"), F.sum("met").alias("met"), F.count("*").alias("passages"))
-    return met.filter((F.col("passages") == last - (STEPS - 2)) & (2 * F.col("met") >= F.col("held_runs"))).select("text_hash", "document")
-
-
-def widespread(found: DataFrame, texts: DataFrame, by: list[str], more_than: int) -> DataFrame:
+    total = F.aggregate("lines", F.lit(0), lambda sum_, x: sum_ + x["size"]).alias("total")
+    each = held.select("text_hash", total, F.inline("lines"))
+    common = each.groupBy("line").agg(F.count("*").alias("texts")).filter(F.col("texts") > more_than).checkpoint()
+    met = each.select("text_hash", "total", "line", "size").join(common, "line").groupBy("text_hash", "total")
+    met = met.agg(F.sum("size").alias("met"), F.sort_array(F.collect_list(F.struct("texts", "line"))).alias("common"))
+
+    # Copies agree on the smallest of their usual lines, or on one of the next few if it was changed.
+    usual = F.filter("common", lambda x: 4 * x["texts"] >= F.col("common")[F.floor(F.size("common") / 2).cast("int")]["texts"])
+    covered = met.filter(2 * F.col("met") >= F.col("total"))
+    covered = covered.select("text_hash", F.array_min(F.transform(usual, lambda x: x["line"])).alias("document")).checkpoint()
+
+    own = each.drop("total").join(covered.select("text_hash"), "text_hash")
+    own = own.withColumn("end", F.explode(F.array_distinct(F.array("head", "tail")))).drop("head", "tail").checkpoint()
+    ends = own.select("text_hash", "end").distinct().groupBy("end").count().filter(F.col("count") > more_than)
+    rest = own.join(common, "line", "left_anti").join(ends.select("end", F.lit(1).alias("changed")), "end", "left")
+    rest = rest.groupBy("text_hash", "line", "size").agg(F.max("changed").alias("changed"))
+    different = rest.groupBy("text_hash").agg(F.sum("size").alias("size"), F.sum(F.col("size") * F.coalesce("changed", F.lit(0))).alias("changed"))
+    return covered.join(different.filter(2 * F.col("changed") < F.col("size")), "text_hash", "left_anti")
+
+
+def widespread(found: DataFrame, held: DataFrame, by: list[str], more_than: int) -> DataFrame:
     """Groups ``by`` that occur in more than ``more_than`` different documents.
 
-    ``found`` has a row for each text_hash and group, ``texts`` the text of each
-    text_hash. Copies with a few changes count as one document.
+    ``found`` has a row for each text_hash and group, ``held`` the lines of each
+    text_hash (see ``copied_texts``). Copies with a few changes count as one document.
     """
     often = found.groupBy(*by).count().filter(F.col("count") > more_than).drop("count")
-    found = found.join(often, by).select("text_hash", *by).checkpoint()
-    copies = copied_texts(texts.join(found.select("text_hash").distinct(), "text_hash", "left_semi"))
-    each = found.join(copies, "text_hash", "left").select(*by, F.coalesce("document", "text_hash").alias("document")).distinct()
+    each = found.join(often, by).join(copied_texts(held, more_than), "text_hash", "left")
+    each = each.select(*by, F.coalesce("document", "text_hash").alias("document")).distinct()
     return each.groupBy(*by).count().filter(F.col("count") > more_than).select(*by)

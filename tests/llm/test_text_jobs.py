@@ -252,10 +252,10 @@ def test_widespread_lines_go_but_copies_stay(spark, docs, nothing):
     assert line_frequency.cleaned(docs).columns == docs.columns and line_frequency.cleaned(nothing).count() == 0
 
 
-@pytest.mark.parametrize("n_shared", [50, 200])
-def test_shared_boilerplate_does_not_make_copies(spark, n_shared):
+@pytest.mark.parametrize(("n_shared", "n_own"), [(50, 50), (200, 20)])
+def test_shared_boilerplate_does_not_make_copies(spark, n_shared, n_own):
     shared = "\n".join(prose(600 + k, 10) for k in range(n_shared // 10))
-    rows = [(k, f"{shared}\n{prose(700 + k, 50)}", None, "a", 0, "", "", 0) for k in range(60)]
+    rows = [(k, f"{shared}\n{prose(700 + k, n_own)}", None, "a", 0, "", "", 0) for k in range(60)]
     copied = prose(800, 150).split()
     for k in range(100, 160):  # copies of one document, each with words of its own in five places
         places = set(random.Random(k).sample(range(150), 5))
@@ -264,8 +264,9 @@ def test_shared_boilerplate_does_not_make_copies(spark, n_shared):
     site = spark.createDataFrame(rows, SCHEMA)
     judged = by_id(line_frequency.judged(site))
     assert {judged[k]["n_removed"] for k in range(60)} == {n_shared} and {judged[k]["n_removed"] for k in range(100, 160)} == {0}
+    assert all(judged[k]["kept"] == (k >= 100 or n_shared <= n_own) for k in judged)
     left = by_id(line_templates.without_recurring_lines(site))
-    assert all(left[k]["text"] == (prose(700 + k, 50) if k < 60 else rows[k - 40][1]) for k in left)
+    assert all(left[k]["text"] == (prose(700 + k, n_own) if k < 60 else rows[k - 40][1]) for k in left)
 
 
 def test_lines_of_recurring_templates_go(spark, docs, nothing):

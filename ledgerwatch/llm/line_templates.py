@@ -63,8 +63,7 @@ def recurring_lines(docs: DataFrame, more_than: int, depth: int, constant: float
 
     named = uses.join(parsed, "line_hash").select("text_hash", "line_hash", "template").checkpoint()
     parts = F.array_distinct(F.transform(lines(F.col("text")), lambda x: line_parts(x, F.xxhash64(x))))
-    held = texts.join(named.select("text_hash").distinct(), "text_hash", "left_semi").select("text_hash", parts.alias("lines"))
-    held = held.groupBy("text_hash").agg(F.first("lines").alias("lines")).checkpoint()
+    held = texts.select("text_hash", parts.alias("lines")).groupBy("text_hash").agg(F.first("lines").alias("lines")).checkpoint()
     found = named.join(widespread(named.drop("line_hash").distinct(), held, ["template"], more_than), "template")
     return found.groupBy("text_hash").agg(F.collect_set("line_hash").alias("lines"))
 

@@ -142,8 +142,10 @@ def term_counts(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
                 rows.append((len(held), own[:, 0].tobytes(), own[:, 1].tobytes()))
             yield pd.concat([batch.reset_index(drop=True), pd.DataFrame(rows, columns=["n_terms", "terms", "counts"])], axis=1)
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInPandas(count, "doc_id long, n_terms long, terms binary, counts binary")
+    # As text, missing and large ids pass pandas unchanged.
+    rows = docs.select(F.col("doc_id").cast("long").cast("string"), F.col("text").cast("string"))
+    counted = rows.mapInPandas(count, "doc_id string, n_terms long, terms binary, counts binary")
+    return counted.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def documents_with(counted: DataFrame, size: int) -> np.ndarray:

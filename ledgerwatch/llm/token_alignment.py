@@ -220,12 +220,13 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, digest: bool = F
                 batch["n_links"], batch["n_best"], batch["count_sum"] = np.concatenate(sums, axis=1).astype(np.int64)
                 yield batch
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    schema = "doc_id long, n_a long, n_b long, n_groups long, groups string"
+    # As text, missing and large ids pass pandas unchanged.
+    rows = docs.select(F.col("doc_id").cast("long").cast("string"), F.col("text").cast("string"))
+    schema = "doc_id string, n_a long, n_b long, n_groups long, groups string"
     aligned = rows.mapInPandas(align, f"{schema}, links binary").checkpoint()
     count_links(aligned, folder, parts)
     found = aligned.mapInPandas(look_up, f"{schema}, n_links long, n_best long, count_sum long")
-    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups")
+    return found.select(F.col("doc_id").cast("long"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups")
 
 
 def document_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

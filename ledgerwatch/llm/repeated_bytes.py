@@ -37,7 +37,7 @@ WINDOW = 50
 RUN = 16
 LONGEST = 256  # windows in one stretch
 COMMON = 20_000  # texts with an anchor, above which its windows are dealt one by one
-BLOCK = 1_500_000  # bytes that one transform covers, or all of one anchor
+BLOCK = 100_000  # bytes that one transform covers, or all of one anchor; its arrays stay in the processor's cache
 ODD, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 BACK = np.uint64(pow(int(ODD), -1, 2**64))
 ANCHOR = np.dtype([("id", "<u8"), ("count", "<u4")])
@@ -161,18 +161,18 @@ def short_common_prefixes(text: np.ndarray, order: np.ndarray, length: int) -> n
     Works on the transform, the symbols before each place. A symbol put before all
     strings of an interval gives the next longer strings, whose intervals begin where
     the symbol first occurs in the old one. So step by step all places appear where
-    exactly 0, 1, 2, ... symbols are shared; those left at the end share more.
+    exactly 0, 1, 2, ... symbols are shared; places that never appear share more.
     """
     transform = text[order - 1]
     before = np.argsort(transform, kind="stable")  # the interval place from which each place is reached backwards
     symbol = transform[before]
     apart = np.concatenate([[True], symbol[1:] != symbol[:-1]])
-    waiting = np.flatnonzero(~apart)
     for _ in range(length - 1):
-        interval = np.cumsum(apart)
-        new = interval[before[waiting]] != interval[before[waiting - 1]]
-        apart[waiting[new]] = True
-        waiting = waiting[~new]
+        interval = np.cumsum(apart, dtype=np.int32).take(before)
+        new = interval[1:] != interval[:-1]
+        if not (new > apart[1:]).any():  # then no longer prefixes end either
+            break
+        apart[1:] |= new
     return apart
 
 
@@ -228,9 +228,16 @@ def settle_windows(texts: DataFrame, folder: str, parts: int) -> None:
         starts = np.cumsum(table["size"], dtype=np.int64) - table["size"]
         table, at = different(table)
         starts, sizes = starts[at], table["size"].astype(np.int64)
+        # The only stretch of an anchor shares no window with others.
+        edge = np.concatenate([[True], table["anchor"][1:] != table["anchor"][:-1], [True]])
+        alone = edge[1:] & edge[:-1]
+        own = table[alone & (table["least"] < table["most"])]
+        known = np.zeros(len(own), FIRST)
+        known["id"], known["stop"], known["doc"] = own["id"], own["size"] - (WINDOW - 1), own["least"]
+        table, starts, sizes = table[~alone], starts[~alone], sizes[~alone]
         # A block ends where an anchor does, once it is full.
-        anchor = np.flatnonzero(np.concatenate([table["anchor"][1:] != table["anchor"][:-1], [True]])) + 1
-        held, out, a = np.cumsum(sizes), [np.zeros(0, FIRST)], 0
+        anchor = np.append(np.flatnonzero(table["anchor"][1:] != table["anchor"][:-1]) + 1, len(table))
+        held, out, a = np.cumsum(sizes), [known], 0
         while a < len(table):
             full = np.searchsorted(held, (held[a - 1] if a else 0) + BLOCK)
             b = int(anchor[min(np.searchsorted(anchor, max(full, a + 1)), len(anchor) - 1)])

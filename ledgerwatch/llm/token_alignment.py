@@ -31,6 +31,7 @@ from ledgerwatch.llm.shared import documents, shared_folder, write_whole
 LINK = np.dtype([("id", "<u8"), ("count", "<u8")])  # the first token's id in the upper half, the second's in the lower
 LOW = np.uint64(32)
 BETWEEN = re.compile(r"(?<=\S) (?=\S)")
+ODD = re.compile(r"\s | \s|\A | \Z")  # spaces that are not between other characters
 
 
 def byte_of_character() -> dict[str, int]:
@@ -124,9 +125,7 @@ class Aligner(dict):
 
     def align(self, text: str | None) -> tuple[str, np.ndarray, int, int, int]:
         """Groups as text, summed links, and numbers of tokens and groups; all empty where tokens lose bytes."""
-        words = text.split(" ") if text else []
-        if any(not w or w[0].isspace() or w[-1].isspace() for w in words):
-            words = BETWEEN.split(text)
+        words = (BETWEEN.split(text) if ODD.search(text) else text.split(" ")) if text else []
         if self.held > self.most:
             self.clear()
             self.held = 0

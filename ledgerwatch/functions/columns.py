@@ -31,15 +31,15 @@ def _col(c: Column | str) -> Column:
 def hour_of_day(txn_time: Column | str = "txn_time") -> Column:
     """Hour written by the first two characters of a ``HH:MM:SS`` time.
 
-    A null time gives null. Anything whose first two characters are not two
-    digits (``'9:30:00'``, ``''``) stops the job with an error instead of
+    A null time gives null, and a time of one digit is that hour. Anything else whose
+    first two characters are not digits (``'9:30:00'``, ``''``) stops the job with an error instead of
     silently becoming null, because a wrong hour would corrupt the night share.
     """
     t = _col(txn_time)
     head = F.substring(t, 1, 2)
     return (
         F.when(t.isNull(), F.lit(None).cast("long"))
-        .when(head.rlike("^[0-9][0-9]$"), head.cast("long"))
+        .when(head.rlike("\\A[0-9]{1,2}\\z"), head.cast("long"))
         .otherwise(F.raise_error(F.concat(F.lit("malformed txn_time: '"), t, F.lit("'"))))
         .cast("long")
     )

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from ledgerwatch.operators import derived, lookback
+from ledgerwatch.operators import derived, lookback, proximity, split_payments as split_payments_op
+from ledgerwatch.operators.dwell_time import dwell_times
 from ledgerwatch.operators.flows import flow_amounts
 from ledgerwatch.operators.flows import inflow_features as inflow_op
 from ledgerwatch.operators.flows import outflow_features as outflow_op
@@ -66,7 +67,10 @@ from ledgerwatch.plans.scoring_run import TrainedScores, checkpointed_matrices,
 from ledgerwatch.operators.ranking import ordered_decisions, threshold_f1_curve
 from ledgerwatch.session import ensure_checkpoint_dir
 from ledgerwatch.sources.decisions import read_decisions, write_decisions
-from ledgerwatch.sources.tables import load_inputs
+from ledgerwatch.sources.intake import intake_counts, load_ledger
+from ledgerwatch.sources.tables import TRANSACTIONS_TABLE, load_inputs, table_path
+from ledgerwatch.streaming.alert_hits import write_alert_hits
+from ledgerwatch.streaming.ledger_stream import read_ledger_stream
 
 REPORT_DECIMALS = 6
 KEY = ["acct", "event_date"]
@@ -363,6 +367,42 @@ def alerted_money_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     return money_trail(ledger, alerts)
 
 
+def money_dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long received money stays in each account before it is sent on."""
+    return dwell_times(load_inputs(spark, data_dir)[0])
+
+
+def split_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of transfers below 50,000 that together reach it."""
+    return split_payments_op.split_payments(load_inputs(spark, data_dir)[0])
+
+
+def alert_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All accounts by how closely transfers tie them to alerted ones."""
+    ensure_checkpoint_dir(spark)
+    ledger, alerts, _ = load_inputs(spark, data_dir)
+    return proximity.alert_proximity(ledger, alerts)
+
+
+def _new_folder(spark: SparkSession, name: str) -> str:
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def ledger_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the ledger into a fresh folder under the session's checkpoint folder, and count its days."""
+    return intake_counts(*load_ledger(load_inputs(spark, data_dir)[0], _new_folder(spark, "intake")))
+
+
+def live_alert_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the ledger's files past the alert list, and return the hits once all are read."""
+    path, kind = table_path(spark, data_dir, TRANSACTIONS_TABLE)
+    output, progress = _new_folder(spark, "alert-hits"), _new_folder(spark, "alert-hits-progress")
+    # The pattern lets a table be a single file as well as a folder of files.
+    query = write_alert_hits(read_ledger_stream(spark, f"{path}*", kind), load_inputs(spark, data_dir)[1], output, progress, once=True)
+    query.awaitTermination()
+    return spark.read.parquet(output)
+
+
 def feature_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and spread of each of the 62 model features per matrix and observation day."""
     m = _matrices(spark, data_dir)
@@ -430,7 +470,7 @@ def train_and_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job; decisions go to a fresh folder under the session's checkpoint folder."""
-    output_dir = f"{ensure_checkpoint_dir(spark).rstrip('/')}/decisions-{uuid.uuid4().hex}"
+    output_dir = _new_folder(spark, "decisions")
     write_decisions(ordered_decisions(_trained(spark, data_dir).decisions, "label"), output_dir)
     return read_decisions(spark, output_dir)
 

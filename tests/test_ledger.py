@@ -10,12 +10,18 @@ from ledgerwatch.sources import read_alerts, read_candidates, read_decisions, re
 from tests.ledgers import ledger
 
 
-def test_malformed_hour_fails_the_job(spark):
-    df = ledger(spark, [("A", "01", "B", "01", "N", 1.0, 1, "9:30:00", "TWD")])
+@pytest.mark.parametrize("time", ["9:30:00", "", "x", "7\n", "-1"])
+def test_malformed_hour_fails_the_job(spark, time):
+    df = ledger(spark, [("A", "01", "B", "01", "N", 1.0, 1, time, "TWD")])
     with pytest.raises(Exception, match="malformed txn_time"):
         normalize_transactions(df).collect()
 
 
+def test_one_digit_is_an_hour(spark):
+    df = ledger(spark, [("A", "01", "B", "01", "N", 1.0, 1, time, "TWD") for time in ("7", "07:00:00", None)])
+    assert [r["txn_hour"] for r in normalize_transactions(df).collect()] == [7, 7, None]
+
+
 def test_null_inputs_give_zero_flags(spark):
     df = ledger(spark, [("A", "01", None, None, None, 5.0, 3, None, None)])
     row = prepare_ledger(df).first()

@@ -18,7 +18,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import batched
+from itertools import batched, chain
 
 import numpy as np
 import pandas as pd
@@ -83,15 +83,17 @@ class Aligner(dict):
         self.is_byte = np.array([self.b.is_byte(i) for i in range(size)])
         self.bytes_b = [bytes([int(p[3:5], 16)]) if byte else p.replace("▁", " ").encode() for p, byte in zip(map(self.b.id_to_piece, range(size)), self.is_byte, strict=True)]
         self.size_a, self.size_b = np.array([*map(len, self.bytes_a)]), np.array([*map(len, self.bytes_b)])
+        # Every id as text with what may follow it among the groups.
+        self.written = [f"{i}{mark}" for n, marks in ((len(self.bytes_a), ",|"), (size, ",;")) for mark in marks for i in range(n)]
 
     def cuts(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
         """Ids and ends (in bytes, after a space put before the text) by both tokenizers."""
         found, pieces = self.a.encode(" " + text, add_special_tokens=False), self.b.encode(text, return_type="proto").pieces
-        ids_b, ends_b = np.array([(p.id, p.end) for p in pieces], np.int64).reshape(-1, 2).T
-        whole = (" " + text).encode()
-        if b"".join([self.bytes_a[i] for i in found.ids]) != whole or b"".join([self.bytes_b[i] for i in ids_b.tolist()]) != whole:
+        own_a, own_b, whole = found.ids, [p.id for p in pieces], (" " + text).encode()
+        if b"".join(map(self.bytes_a.__getitem__, own_a)) != whole or b"".join(map(self.bytes_b.__getitem__, own_b)) != whole:
             return None
-        ids_a, spans = np.array(found.ids, np.int64), np.array(found.offsets, np.int64)
+        ids_a, ids_b, ends_b = np.array(own_a, np.int64), np.array(own_b, np.int64), np.array([p.end for p in pieces], np.int64)
+        spans = np.fromiter(chain.from_iterable(found.offsets), np.int64, 2 * len(own_a)).reshape(-1, 2)
         codes = np.frombuffer((" " + text).encode("utf-32-le"), "<u4")
         at = np.concatenate([[0], np.cumsum(1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF))])
         inside = np.append(spans[1:, 0] < spans[:-1, 1], False)  # the next token has a part of the same character
@@ -112,14 +114,19 @@ class Aligner(dict):
         ids_a, ends_a, ids_b, ends_b = found
         group_a, group_b = np.searchsorted(common, ends_a), np.searchsorted(common, ends_b)
         links, sizes = links_of(ids_a.astype("u8"), ids_b.astype("u8"), group_a, group_b, len(common))
-        cut_a, cut_b = (np.searchsorted(g, np.arange(len(common) + 1)).tolist() for g in (group_a, group_b))
-        a, b = [*map(str, ids_a.tolist())], [*map(str, ids_b.tolist())]
-        texts = [",".join(a[i:j]) + "|" + ",".join(b[k:m]) for i, j, k, m in zip(cut_a, cut_a[1:], cut_b, cut_b[1:], strict=False)]
+        cut_a, cut_b = (np.searchsorted(g, np.arange(len(common) + 1)) for g in (group_a, group_b))
+        marks = np.empty(len(ids_a) + len(ids_b), np.int64)  # places in ``written``, group by group
+        marks[np.arange(len(ids_a)) + cut_b[group_a]] = ids_a
+        marks[cut_a[1:] + cut_b[:-1] - 1] += len(self.bytes_a)
+        marks[np.arange(len(ids_b)) + cut_a[group_b + 1]] = ids_b + 2 * len(self.bytes_a)
+        marks[cut_a[1:] + cut_b[1:] - 1] += len(self.bytes_b)
+        texts = [*map(self.written.__getitem__, marks.tolist())]
         last = np.searchsorted(common, ends) + 1
         link_ends, data, first, link = np.concatenate([[0], np.cumsum(sizes)])[last].tolist(), links.tobytes(), 0, 0
+        cut_a, cut_b = cut_a.tolist(), cut_b.tolist()
         for word, end, link_end in zip(words, last.tolist(), link_ends, strict=True):
             n_a, n_b = cut_a[end] - cut_a[first], cut_b[end] - cut_b[first]
-            self[word] = value = ";".join(texts[first:end]), data[16 * link : 16 * link_end], n_a + (n_b << 40) + (end - first << 80)
+            self[word] = value = "".join(texts[cut_a[first] + cut_b[first] : cut_a[end] + cut_b[end]]), data[16 * link : 16 * link_end], n_a + (n_b << 40) + (end - first << 80)
             self.held += len(value[0]) + len(value[1]) + 2 * len(word) + 300
             first, link = end, link_end
 
@@ -136,7 +143,7 @@ class Aligner(dict):
             return "", np.zeros(0, LINK), 0, 0, 0
         numbers, low = sum([x[2] for x in found]), (1 << 40) - 1
         links = summed(np.frombuffer(b"".join([x[1] for x in found]), LINK))
-        return ";".join([x[0] for x in found]), links, numbers & low, numbers >> 40 & low, numbers >> 80
+        return "".join([x[0] for x in found])[:-1], links, numbers & low, numbers >> 40 & low, numbers >> 80
 
 
 @lru_cache(1)

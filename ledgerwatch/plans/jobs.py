@@ -58,11 +58,13 @@ from ledgerwatch.operators.stability import (
 )
 from ledgerwatch.operators.hot_accounts import hot_account_report as hot_account_report_op
 from ledgerwatch.operators.summaries import LedgerDays, summarize
+from ledgerwatch.plans.calibration import calibrate
 from ledgerwatch.plans.drift import feature_drift_by_day as feature_drift_op
 from ledgerwatch.plans.features import assemble_features as assemble_op
 from ledgerwatch.plans.features import MODEL_FEATURES
 from ledgerwatch.plans.model import BoostingParams, model_inputs as model_inputs_op
 from ledgerwatch.plans.evaluation import ablation, backtest, explain_flags
+from ledgerwatch.plans.population import population_drift as population_drift_op
 from ledgerwatch.plans.scoring_run import TrainedScores, checkpointed_matrices, train_and_flag as train_and_flag_op, validate
 from ledgerwatch.operators.ranking import ordered_decisions, threshold_f1_curve
 from ledgerwatch.session import ensure_checkpoint_dir
@@ -403,6 +405,12 @@ def live_alert_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(output)
 
 
+def population_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which model features have shifted across the bank's accounts in the last 30 days."""
+    ensure_checkpoint_dir(spark)
+    return population_drift_op(load_inputs(spark, data_dir)[0])
+
+
 def feature_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and spread of each of the 62 model features per matrix and observation day."""
     m = _matrices(spark, data_dir)
@@ -475,6 +483,11 @@ def alert_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_decisions(spark, output_dir)
 
 
+def calibrated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each candidate's score and the alert rate observed at such scores; the curve goes to the session's checkpoint folder."""
+    return calibrate(_trained(spark, data_dir), load_inputs(spark, data_dir)[1], _new_folder(spark, "calibration"))
+
+
 def flag_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each feature moved the score of each flagged candidate."""
     return explain_flags(_trained(spark, data_dir), MODEL_FEATURES)

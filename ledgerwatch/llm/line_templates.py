@@ -16,6 +16,7 @@ from ledgerwatch.llm.shared import documents, free_name, let
 from ledgerwatch.llm.text_columns import line_parts, lines, widespread, words
 
 FIELD = "<*>"
+SMALL = 1_000_000  # leaves (8 bytes each) that are sent to all tasks rather than shuffled
 SHARES = (0.5, 0.05, 0.0)  # of a leaf's texts: high for fields with few values, low for leaves with many templates
 
 
@@ -39,11 +40,14 @@ def recurring_lines(docs: DataFrame, more_than: int, depth: int, constant: float
 
     uses = texts.select("text_hash", F.inline(F.transform(lines(F.col("text")), use))).distinct().checkpoint()
     leaves = uses.select("text_hash", "leaf").distinct().groupBy("leaf").count().filter(F.col("count") > more_than)
-    uses = uses.join(leaves.select("leaf"), "leaf").checkpoint()
+    leaves = leaves.select("leaf").checkpoint()
+    leaves = F.broadcast(leaves) if leaves.count() <= SMALL else leaves
+    uses = uses.join(leaves, "leaf").checkpoint()
 
     # Each different line is parsed once, and weighs as much as the texts that have it.
     weights = uses.groupBy("line_hash").agg(F.count("*").alias("texts"))
-    parsed = texts.select(F.explode(lines(F.col("text"))).alias("line")).distinct()
+    parsed = texts.select(F.explode(lines(F.col("text"))).alias("line"))
+    parsed = parsed.withColumn("leaf", leaf_of(F.col("line"), depth)).join(leaves, "leaf", "left_semi").select("line").distinct()
     parsed = parsed.withColumn("line_hash", F.xxhash64("line")).join(weights, "line_hash")
     parsed = parsed.select("line_hash", "texts", leaf_of(F.col("line"), depth).alias("leaf"), "line").checkpoint()
     parsed = parsed.withColumn("tokens", F.transform(words(F.col("line")), token)).drop("line")
@@ -78,7 +82,8 @@ def without_recurring_lines(docs: DataFrame, more_than: int = 20, depth: int = 3
     text may end up empty.
     """
     own, gone = free_name(docs, "own_hash"), free_name(docs, "gone_lines")
-    found = recurring_lines(docs, more_than, depth, constant).toDF(own, gone)
+    # What is found grows with the documents, so it is never sent to all tasks.
+    found = recurring_lines(docs, more_than, depth, constant).toDF(own, gone).hint("merge")
     rows = docs.withColumn(own, F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))).join(found, own, "left")
     left = F.array_join(F.filter(F.split("text", "\n"), lambda x: ~F.array_contains(F.col(gone), F.xxhash64(x))), "\n")
     return with_text(rows, F.when(F.col(gone).isNull(), F.col("text")).otherwise(left)).select(*docs.columns)

@@ -152,6 +152,8 @@ def fit(texts: list[tuple[str, str]], epochs: int = 20, rate: float = 0.5) -> Mo
     model = Model(languages, np.zeros((SLOTS, size)), lexicon, np.vstack([listed[own[order]], np.zeros(size)]).astype(float),
                   np.zeros((size, size)), np.zeros((size, size)))
 
+    if not words:  # nothing to learn from: every text is undetermined
+        return model
     found, in_lexicon = ngrams(words), model.lexicon_of(words)
     one = np.eye(size)[gold]
     inner = np.ones(len(tokens), bool)
@@ -173,9 +175,9 @@ def fit(texts: list[tuple[str, str]], epochs: int = 20, rate: float = 0.5) -> Mo
 
 
 def labelled_sample(docs: DataFrame, per_language: int) -> list[tuple[str, str]]:
-    """About ``per_language`` whole texts of every language, chosen by a hash of the text."""
+    """About ``per_language`` different whole texts of every language, or all if it has fewer, chosen by a hash of the text."""
     known = docs.filter("lang is not null and text is not null").select("text", F.col("lang").cast("string"))
-    counts = known.groupBy("lang").count().collect()  # one row for each language
+    counts = known.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("count")).collect()  # one row for each language
     share = F.lit(0.0)
     for row in counts:
         share = F.when(F.col("lang") == row["lang"], per_language / row["count"]).otherwise(share)

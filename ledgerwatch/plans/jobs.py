@@ -49,6 +49,7 @@ from ledgerwatch.operators.observations import (
     training_observations as training_op,
     unlabeled_observations as unlabeled_op,
 )
+from ledgerwatch.operators.round_trips import round_trips as round_trips_op
 from ledgerwatch.operators.stability import (
     burstiness_features as burstiness_op,
     concentration_features as concentration_op,
@@ -379,6 +380,11 @@ def split_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_payments_op.split_payments(load_inputs(spark, data_dir)[0])
 
 
+def round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money that returns to its sender through other accounts within a week."""
+    return round_trips_op(load_inputs(spark, data_dir)[0])
+
+
 def alert_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
     """All accounts by how closely transfers tie them to alerted ones."""
     ensure_checkpoint_dir(spark)

@@ -7,6 +7,7 @@ import numpy as np
 
 from ledgerwatch.operators.dwell_time import dwell_times
 from ledgerwatch.operators.proximity import alert_proximity
+from ledgerwatch.operators.round_trips import round_trips
 from ledgerwatch.operators.split_payments import split_payments
 from ledgerwatch.sources.intake import intake_counts, load_ledger
 from ledgerwatch.streaming.alert_hits import write_alert_hits
@@ -87,6 +88,30 @@ def test_bursts_match_a_plain_scan(spark):
     assert len(found) == len(set(found)) and set(found) == expected and len(expected) > 5
 
 
+def test_round_trips_match_a_search_of_all_chains(spark):
+    rng = random.Random(6)
+    rows = [r for r in random_rows(6, 150, accounts=14, days=40) if r[5] == r[5]]
+    rows += [(f"N{rng.randrange(14)}", "01", "hub", "01", "N", float(rng.randint(1, 99)), rng.randint(1, 40), None, "TWD") for _ in range(25)]
+    rows += [("hub", "01", f"N{rng.randrange(14)}", "01", "N", float(rng.randint(1, 99)), rng.randint(1, 40), None, "TWD") for _ in range(25)]
+    paid = {(r[0], r[2], r[6], r[5]) for r in rows if moves_money(r) and r[2]}
+    trips = defaultdict(list)
+
+    def follow(start, first_day, at, day, amount, n):
+        if at == start:
+            trips[start, first_day].append((amount, n, day))
+        if n < 4:
+            for payer, payee, then, more in paid:
+                if payer == at and day <= then <= first_day + 7:
+                    follow(start, first_day, payee, then, min(amount, more), n + 1)
+
+    for payer, payee, day, amount in paid:
+        follow(payer, day, payee, day, amount, 1)
+    expected = {(*key, max(t[0] for t in found), min(t[1] for t in found), min(t[2] for t in found)) for key, found in trips.items()}
+    found = [tuple(r) for r in round_trips(ledger(spark, rows)).collect()]
+    assert len(found) == len(set(found)) and set(found) == expected and {t[3] for t in found} == {2, 3, 4}
+    assert round_trips(ledger(spark, [])).count() == 0
+
+
 def test_proximity_matches_a_direct_solution(spark):
     rng = random.Random(3)
     rows = [(f"N{rng.randrange(12)}", f"N{rng.randrange(12)}") for _ in range(20)] + [(f"N{k}", f"N{k + 1}") for k in range(11, 20)]

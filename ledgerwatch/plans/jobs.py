@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from ledgerwatch.operators import derived, lookback, proximity, split_payments as split_payments_op
+from ledgerwatch.operators.dense_groups import dense_account_groups as dense_groups_op
 from ledgerwatch.operators.dwell_time import dwell_times
 from ledgerwatch.operators.flows import flow_amounts
 from ledgerwatch.operators.flows import inflow_features as inflow_op
@@ -385,6 +386,11 @@ def round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return round_trips_op(load_inputs(spark, data_dir)[0])
 
 
+def dense_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closely knit groups of accounts that mostly pay each other."""
+    return dense_groups_op(load_inputs(spark, data_dir)[0])
+
+
 def alert_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
     """All accounts by how closely transfers tie them to alerted ones."""
     ensure_checkpoint_dir(spark)

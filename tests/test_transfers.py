@@ -5,6 +5,7 @@ from collections import Counter, defaultdict, deque
 
 import numpy as np
 
+from ledgerwatch.operators.dense_groups import dense_account_groups
 from ledgerwatch.operators.dwell_time import dwell_times
 from ledgerwatch.operators.proximity import alert_proximity
 from ledgerwatch.operators.round_trips import round_trips
@@ -112,6 +113,32 @@ def test_round_trips_match_a_search_of_all_chains(spark):
     assert round_trips(ledger(spark, [])).count() == 0
 
 
+def test_dense_groups_match_direct_peeling(spark):
+    rng = random.Random(7)
+    pairs = [(f"N{rng.randrange(30)}", f"N{rng.randrange(30)}") for _ in range(60)]
+    for letter in "PQ":  # two groups in which all pay each other, tied together by one transfer and by a chain
+        pairs += [(f"{letter}{a}", f"{letter}{b}") for a in range(6) for b in range(a)]
+    pairs += [("P1", "Q1"), ("P2", "A1"), ("A1", "A2"), ("A2", "Q2"), ("Q3", "N1"), ("self", "self"), ("alone", None), ("P1", "P0")]
+    names = {x for pair in pairs for x in pair if x}
+    partners = {n: {y for a, b in pairs for x, y in ((a, b), (b, a)) if x == n and y and y != n} for n in names}
+    core = dict.fromkeys(names, 0)
+    for k in range(1, 30):
+        left = set(names)
+        while weak := {n for n in left if len(partners[n] & left) < k}:
+            left -= weak
+        core |= dict.fromkeys(left, k)
+    expected = set()
+    for name in names:
+        inside, reached = {n for n in names if core[n] >= core[name]}, {name}
+        while more := {p for n in reached for p in partners[n] & inside} - reached:
+            reached |= more
+        expected.add((name, len(partners[name]), core[name], len(partners[name] & inside), min(reached)))
+    transfers = ledger(spark, [(a, "01", b, "01", "N", 1.0, 1, None, "TWD") for a, b in pairs])
+    found = [tuple(r) for r in dense_account_groups(transfers).collect()]
+    assert len(found) == len(names) and set(found) == expected and max(core.values()) == 5
+    assert dense_account_groups(ledger(spark, [])).count() == 0
+
+
 def test_proximity_matches_a_direct_solution(spark):
     rng = random.Random(3)
     rows = [(f"N{rng.randrange(12)}", f"N{rng.randrange(12)}") for _ in range(20)] + [(f"N{k}", f"N{k + 1}") for k in range(11, 20)]

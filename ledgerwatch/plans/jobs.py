@@ -61,6 +61,7 @@ from ledgerwatch.operators.stability import (
 from ledgerwatch.operators.hot_accounts import hot_account_report as hot_account_report_op
 from ledgerwatch.operators.summaries import LedgerDays, summarize
 from ledgerwatch.plans.calibration import calibrate
+from ledgerwatch.plans.case_files import write_case_files
 from ledgerwatch.plans.drift import feature_drift_by_day as feature_drift_op
 from ledgerwatch.plans.features import assemble_features as assemble_op
 from ledgerwatch.plans.features import MODEL_FEATURES
@@ -68,6 +69,7 @@ from ledgerwatch.plans.model import BoostingParams, model_inputs as model_inputs
 from ledgerwatch.plans.evaluation import ablation, backtest, explain_flags
 from ledgerwatch.plans.population import population_drift as population_drift_op
 from ledgerwatch.plans.scoring_run import TrainedScores, checkpointed_matrices, train_and_flag as train_and_flag_op, validate
+from ledgerwatch.plans.tuning import tune
 from ledgerwatch.operators.ranking import ordered_decisions, threshold_f1_curve
 from ledgerwatch.session import ensure_checkpoint_dir
 from ledgerwatch.sources.decisions import read_decisions, write_decisions
@@ -505,6 +507,17 @@ def flag_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain_flags(_trained(spark, data_dir), MODEL_FEATURES)
 
 
+def case_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """With whom each flagged candidate exchanged money; the files go to a fresh folder under the session's checkpoint folder."""
+    ledger, alerts, _ = load_inputs(spark, data_dir)
+    return write_case_files(ledger, alerts, _trained(spark, data_dir), MODEL_FEATURES, _new_folder(spark, "case-files"))
+
+
+def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settings of the classifier compared; the best one's decisions go to a fresh folder under the session's checkpoint folder."""
+    return tune(_matrices(spark, data_dir), _new_folder(spark, "tuned-decisions"))
+
+
 def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated losses without each group of features."""
     return ablation(_matrices(spark, data_dir))

@@ -55,6 +55,7 @@ class Fit:
     fold: int | None
     columns: tuple[int, ...]
     rounds: int
+    trees: TreeParams
 
 
 @dataclass
@@ -106,7 +107,7 @@ def fit_models(rows: DataFrame, fits: Sequence[Fit], params: BoostingParams) ->
         positives = labels[~held].sum()
         weight = params.pu_alpha * ((~held).sum() - positives) / max(positives, 1)
         trees, best = fit(
-            features[~held], labels[~held], np.where(labels[~held] == 1, weight, 1.0), own.rounds, params.trees,
+            features[~held], labels[~held], np.where(labels[~held] == 1, weight, 1.0), own.rounds, own.trees,
             (features[held], labels[held]) if own.fold is not None else None, params.early_stopping_rounds,
         )
         return pd.DataFrame({"model": [number], "fitted": [pickle.dumps(Fitted(trees, best, own.columns))]})
@@ -135,9 +136,15 @@ def with_score(rows: DataFrame, models: Sequence[Fitted], model: str | None = No
     return rows.mapInPandas(score, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept) + ", score double")
 
 
-def cross_validate(rows: DataFrame, params: BoostingParams, columns: Sequence[tuple[int, ...]]) -> tuple[list[list[Fitted]], DataFrame]:
-    """Fold models for each set of feature numbers, and out-of-fold scores of all rows with the set's number in ``variant``."""
-    fits = [Fit(fold, own, params.n_estimators) for own in columns for fold in range(params.n_splits)]
+def cross_validate(
+    rows: DataFrame, params: BoostingParams, columns: Sequence[tuple[int, ...]], trees: Sequence[TreeParams] | None = None
+) -> tuple[list[list[Fitted]], DataFrame]:
+    """Fold models for each variant, and out-of-fold scores of all rows with its number in ``variant``.
+
+    A variant is a set of feature numbers and, if ``trees`` are given, their settings at the same place.
+    """
+    variants = list(zip(columns, trees or [params.trees] * len(columns), strict=True))
+    fits = [Fit(fold, own, params.n_estimators, tree) for own, tree in variants for fold in range(params.n_splits)]
     models = fit_models(rows, fits, params)
     each = rows.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(len(columns) - 1))))
     scored = with_score(each.withColumn("model", F.col("variant") * params.n_splits + F.col("fold")), models, "model")
@@ -148,4 +155,4 @@ def cross_validate(rows: DataFrame, params: BoostingParams, columns: Sequence[tu
 def fit_final(rows: DataFrame, best_rounds: Sequence[int], params: BoostingParams, features: int) -> Fitted:
     """The model that scores candidates, fitted on all folds."""
     rounds = final_tree_count(best_rounds, params.min_final_estimators)
-    return fit_models(rows, [Fit(None, tuple(range(features)), rounds)], params)[0]
+    return fit_models(rows, [Fit(None, tuple(range(features)), rounds, params.trees)], params)[0]

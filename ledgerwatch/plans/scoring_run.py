@@ -65,15 +65,20 @@ def validate(matrices: FeatureMatrices, params: BoostingParams = BoostingParams(
     return rows, folds[0], scores.drop("variant")
 
 
-def train_and_flag(matrices: FeatureMatrices, params: BoostingParams = BoostingParams()) -> TrainedScores:
-    """Cross-validate, refit, score and flag; ``decisions`` has acct, score and label of every candidate."""
+def refit_and_flag(matrices: FeatureMatrices, rows: DataFrame, folds: list[Fitted], params: BoostingParams) -> tuple[Fitted, DataFrame, DataFrame]:
+    """The model fitted on all training rows, the candidates' features, and acct, score and label of every candidate."""
     features = matrices.feature_cols
-    rows, folds, out_of_fold = validate(matrices, params)
     final = fit_final(rows, [f.best_round for f in folds], params, len(features))
     candidates = model_inputs(matrices.predict, features).select("acct", F.array(*features).alias("features")).checkpoint()
     # Counting, finding the cutoff and returning the rows all read the scores.
     scores = with_score(candidates, [final]).checkpoint()
-    decisions = flag_top_fraction(scores, params.topk_pct, "score", "label")
+    return final, candidates, flag_top_fraction(scores, params.topk_pct, "score", "label")
+
+
+def train_and_flag(matrices: FeatureMatrices, params: BoostingParams = BoostingParams()) -> TrainedScores:
+    """Cross-validate, refit, score and flag; ``decisions`` has acct, score and label of every candidate."""
+    rows, folds, out_of_fold = validate(matrices, params)
+    final, candidates, decisions = refit_and_flag(matrices, rows, folds, params)
     curve = threshold_f1_curve(out_of_fold, params.thresholds)
     return TrainedScores(folds, out_of_fold, curve, final, candidates, decisions)
 

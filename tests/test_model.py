@@ -11,6 +11,7 @@ from ledgerwatch.plans.features import MODEL_FEATURES, feature_matrices
 from ledgerwatch.plans.evaluation import GROUPS, ablation, backtest, explain_flags
 from ledgerwatch.plans.model import BoostingParams, final_tree_count, model_inputs, numeric_feature
 from ledgerwatch.plans.scoring_run import alert_scoring_run, train_and_flag
+from ledgerwatch.plans.tuning import SETTINGS, tune
 from ledgerwatch.sources.decisions import read_decisions, write_decisions
 from tests.ledgers import alerts, candidates, ledger
 
@@ -96,6 +97,44 @@ def test_ablation_and_backtest(spark):
     assert [(r["cutoff_day"], r["n_scored"], r["n_alerted"]) for r in runs] == [(26, len(seen), 1)]
 
 
+def test_tuning_chooses_the_lowest_loss(spark, tmp_path):
+    tx, al, ca = _planted(spark)
+    found = tune(feature_matrices(tx, al, ca), str(tmp_path / "tuned"), SMALL).collect()
+    assert [r["setting"] for r in found] == list(SETTINGS) and len({r["log_loss"] for r in found}) > 3
+    least = min(r["log_loss"] for r in found)
+    assert [r["setting"] for r in found if r["chosen"]] == [next(r["setting"] for r in found if r["log_loss"] == least)]
+    plain = ablation(feature_matrices(tx, al, ca), SMALL).filter("removed = 'none'").first()
+    assert (found[0]["log_loss"], found[0]["best_f1"]) == (plain["log_loss"], plain["best_f1"])
+    assert read_decisions(spark, str(tmp_path / "tuned")).count() == 42
+
+
+def test_penalties_and_limits_of_a_single_tree():
+    rng = np.random.default_rng(2)
+    rows = rng.normal(size=(500, 4))
+    labels = (rows.sum(1) > 0).astype(float)
+
+    def only_tree(**changes):
+        return fit(rows, labels, np.ones(500), 1, TreeParams(learning_rate=1, min_rows=5, **changes))[0]
+
+    def leaves(trees):
+        ends = np.zeros(500, int)
+        for _, _, _, after in trees.paths(rows):
+            ends = after
+        return ends
+
+    assert len(np.unique(leaves(only_tree()))) > 15 >= len(np.unique(leaves(only_tree(max_leaves=15)))) > 8
+    for l1, l2 in ((0, 0), (1, 0), (0, 10), (2, 3)):
+        trees = only_tree(l1=l1, l2=l2)
+        chance = 1 / (1 + math.exp(-trees.base))
+        for leaf in np.unique(leaves(trees)):
+            own = labels[leaves(trees) == leaf]
+            # The value must be the least of the leaf's quadratic loss plus both penalties.
+            tried = np.linspace(-5, 5, 20_001)
+            loss = -(own - chance).sum() * tried + (chance * (1 - chance) * len(own) + l2) * tried**2 / 2 + l1 * np.abs(tried)
+            assert abs(trees.value[0, leaf] - tried[loss.argmin()]) < 1e-3
+    assert not np.array_equal(only_tree(row_share=0.9).value, only_tree().value)
+
+
 def test_booster_learns_and_stops():
     rng = np.random.default_rng(1)
     rows = rng.normal(size=(600, 5))

@@ -23,6 +23,7 @@ from ledgerwatch.llm.shared import documents, free_name
 WORD = re.compile(r"\w+")
 BLOCK = 32  # postings that share one upper bound
 SHINGLE = 5
+MIN_WORDS = 5  # of an item that can be told from ordinary language
 
 
 def words_of(text: str | None) -> list[str]:
@@ -167,16 +168,25 @@ def leaks_in(batch: pd.DataFrame, index: Index, similarity: float) -> Iterator[t
                 yield batch["doc_id"].iat[row], item_id, start, len(words), score, *shares
 
 
-def benchmark_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, similarity: float = 0.8, at_once: int = 20_000) -> DataFrame:
+def too_short(items: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """The items (all columns) that ``benchmark_leaks`` leaves out, for a report of what was not checked."""
+    return items.filter(F.coalesce(F.regexp_count("text", F.lit(r"(?U)\w+")), F.lit(0)) < min_words)
+
+
+def benchmark_leaks(
+    docs: DataFrame, items: DataFrame, threshold: float = 0.6, similarity: float = 0.8, at_once: int = 20_000, min_words: int = MIN_WORDS
+) -> DataFrame:
     """Benchmark items found in documents: one row for each doc_id and item_id, with the best passage.
 
     Columns: doc_id, item_id, first_word and n_words of the passage, score,
     question_overlap, answer_overlap. Texts compare in lower case, by their
     letters and digits alone. Missing and wordless texts match nothing; rows
-    without a doc_id are searched too. A larger benchmark is searched in parts of
+    without a doc_id are searched too. Items of fewer than ``min_words`` words, such as
+    "Yes.", are ordinary language and match nothing; ``too_short`` lists them. A larger benchmark is searched in parts of
     ``at_once`` items, so an index never outgrows a task.
     """
-    items = items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).filter("text is not null")
+    items = items.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
+    items = items.filter(F.regexp_count("text", F.lit(r"(?U)\w+")) >= min_words)
     parts = -(-items.count() // at_once) or 1
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     schema = "doc_id long, item_id long, first_word long, n_words long, score double, question_overlap double, answer_overlap double"

@@ -4,7 +4,8 @@ Windows are counted through super-k-mers. A window's minimiser is the smallest
 hash of the short word runs inside it; consecutive windows mostly share theirs
 and travel together, as one packed string, to the bucket of that minimiser.
 Equal windows have equal minimisers, so each bucket settles its own windows by
-sorting them. Only minimisers that occur in several documents, and each distinct
+sorting them; a bucket too large for one task is settled window by window across
+the cluster. Only minimisers that occur in several documents, and each distinct
 super-k-mer once, are sent at all: unique text never leaves its task.
 """
 
@@ -27,6 +28,7 @@ RUN = 8  # words whose joint hash can be a minimiser
 ODD = np.uint64(0x9E3779B97F4A7C15)
 BACK = np.uint64(pow(int(ODD), -1, 2**64))
 KEY = ["minimiser", "digest", "windows"]
+FIRSTS = "minimiser long, digest long, windows int, firsts binary"
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -73,12 +75,16 @@ def stretches(texts: DataFrame) -> DataFrame:
     return texts.filter("doc_id is not null").mapInPandas(cut, schema)
 
 
+def windows_of(packed: bytes, count: int) -> Iterator[bytes]:
+    ends = [-1, *(i for i, c in enumerate(packed) if c == 32), len(packed)]
+    return (packed[ends[i] + 1 : ends[i + WINDOW]] for i in range(count))
+
+
 def first_documents(bucket: list[tuple]) -> Iterator[tuple[int, int, int, bytes]]:
     """For each super-k-mer of a bucket, the smallest doc_id that has each of its windows."""
     windows = []
     for k, (_, _, count, doc, packed) in enumerate(bucket):
-        ends = [-1, *(i for i, c in enumerate(packed) if c == 32), len(packed)]
-        cuts = (packed[ends[i] + 1 : ends[i + WINDOW]] for i in range(count)) if len(bucket) > 1 else range(count)
+        cuts = windows_of(packed, count) if len(bucket) > 1 else range(count)
         windows += [(xxhash.xxh3_128_digest(w) if len(bucket) > 1 else w, doc, k, i) for i, w in enumerate(cuts)]
     windows.sort()
     firsts = [np.zeros(row[2], np.int64) for row in bucket]
@@ -98,6 +104,29 @@ def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(part, columns=[*KEY, "firsts"])
 
 
+def single_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for part in range(0, len(batch), 1000):
+            own = batch.iloc[part : part + 1000].reset_index(drop=True)
+            counts = own["windows"].to_numpy()
+            hashes = [xxhash.xxh3_128_digest(w) for packed, n in zip(own["packed"], counts, strict=True) for w in windows_of(packed, n)]
+            rows = own[[*KEY, "doc_id"]].iloc[np.repeat(np.arange(len(own)), counts)]
+            yield rows.assign(at=np.concatenate([np.arange(n) for n in counts]), window=hashes)
+
+
+def as_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield batch.assign(firsts=[np.asarray(x, np.int64).tobytes() for x in batch["firsts"]])
+
+
+def settle_apart(strings: DataFrame) -> DataFrame:
+    """What ``settle`` finds, with the windows of a bucket spread over all tasks."""
+    windows = strings.mapInPandas(single_windows, "minimiser long, digest long, windows int, doc_id long, at int, window binary").checkpoint()
+    least = windows.groupBy("window").agg(F.min("doc_id").alias("least"))
+    found = windows.drop("doc_id").join(least, "window").groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("at", "least"))).alias("firsts"))
+    return found.withColumn("firsts", F.col("firsts.least")).mapInPandas(as_bytes, FIRSTS)
+
+
 def words_of(kmers: Iterable[dict], text: str) -> list[bytes]:
     words = text.encode().split()
     return [b" ".join(words[k["start"] : k["start"] + k["windows"] + WINDOW - 1]) for k in kmers]
@@ -107,9 +136,8 @@ def pack_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for doc, text, kmers in zip(batch["doc_id"], batch["text"], batch["kmers"], strict=True):
-            if kmers is not None:
-                packed = words_of(kmers, text)
-                rows += [(k["minimiser"], k["digest"], k["windows"], doc, p) for k, p in zip(kmers, packed, strict=True)]
+            packed = words_of(kmers, text)
+            rows += [(k["minimiser"], k["digest"], k["windows"], doc, p) for k, p in zip(kmers, packed, strict=True)]
         yield pd.DataFrame(rows, columns=[*KEY, "doc_id", "packed"])
 
 
@@ -129,14 +157,15 @@ def keep_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "kept"]).astype({"doc_id": "Int64"})
 
 
-def without_repeated_windows(docs: DataFrame) -> DataFrame:
+def without_repeated_windows(docs: DataFrame, bucket_windows: int = 1_000_000) -> DataFrame:
     """doc_id, n_words, n_removed and the kept words, joined by spaces, of every document.
 
     A word goes if it lies in a window of 50 words that also starts in a document
     with a smaller doc_id. Windows are judged on the texts as given. Words are
     what ASCII blanks separate. A missing text has no words; rows without a
     doc_id neither lose words nor cost others theirs; rows with equal doc_id
-    never count against each other.
+    never count against each other. One task settles at most ``bucket_windows`` windows
+    of one minimiser; those of a more frequent one are spread.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.crc32(F.coalesce("text", F.lit(""))).alias("version"), F.col("text").cast("string"))
     found = stretches(texts).checkpoint()
@@ -145,11 +174,19 @@ def without_repeated_windows(docs: DataFrame) -> DataFrame:
 
     place = F.struct("doc_id", "version", "start")
     once = found.groupBy(*KEY).agg(F.min(place).alias("at")).select(*KEY, "at.*")
-    kmers = once.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", *KEY)).alias("kmers"))
-    strings = texts.join(kmers, ["doc_id", "version"], "left").select("doc_id", "text", "kmers")
-    strings = strings.mapInPandas(pack_strings, "minimiser long, digest long, windows int, doc_id long, packed binary")
-    buckets = strings.repartition("minimiser").sortWithinPartitions("minimiser")
-    firsts = buckets.mapInPandas(settle, "minimiser long, digest long, windows int, firsts binary")
+
+    def strings(kmers: DataFrame) -> DataFrame:
+        own = kmers.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", *KEY)).alias("kmers"))
+        rows = texts.join(own, ["doc_id", "version"]).select("doc_id", "text", "kmers")
+        return rows.mapInPandas(pack_strings, "minimiser long, digest long, windows int, doc_id long, packed binary")
+
+    # Counted with copies, so a bucket may be spread needlessly, but never kept whole wrongly.
+    large = found.groupBy("minimiser").agg(F.sum("windows").alias("n")).filter(F.col("n") > bucket_windows).select("minimiser").checkpoint()
+    spread = not large.isEmpty()
+    buckets = strings(once.join(large, "minimiser", "left_anti") if spread else once).repartition("minimiser").sortWithinPartitions("minimiser")
+    firsts = buckets.mapInPandas(settle, FIRSTS)
+    if spread:
+        firsts = firsts.union(settle_apart(strings(once.join(large, "minimiser"))))
 
     repeats = found.join(firsts, KEY).groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", "firsts")).alias("repeats"))
     rows = texts.join(repeats, ["doc_id", "version"], "left").select("doc_id", "text", "repeats")

@@ -140,9 +140,18 @@ def test_repeated_windows_match_a_direct_search(docs, nothing):
         gone = {k for i in range(len(words) - 49) if first[tuple(words[i : i + 50])] < doc for k in range(i, i + 50)}
         kept = b" ".join(w for k, w in enumerate(words) if k not in gone).decode()
         assert (found[doc]["n_words"], found[doc]["n_removed"], found[doc]["kept"]) == (len(words), len(gone), kept)
+    assert by_id(repeated_windows.without_repeated_windows(docs, bucket_windows=10)) == found
     assert repeated_windows.without_repeated_windows(nothing).count() == 0
 
 
+def test_a_phrase_in_every_document_is_settled_apart(spark):
+    phrase = prose(70, 55)
+    rows = [(i, f"{prose(71 + i % 7, 60)} {phrase} {prose(200 + i, 60)}") for i in range(30)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    whole, apart = (by_id(repeated_windows.without_repeated_windows(texts, n)) for n in (10**6, 100))
+    assert whole == apart and whole[0]["n_removed"] == 0 and all(whole[i]["n_removed"] >= 55 for i in range(1, 30))
+
+
 def test_fingerprints_and_groups(docs, nothing):
     def direct(text):
         words = (text or "").encode().lower().split()
@@ -189,6 +198,9 @@ def test_benchmark_items_are_found_whole(spark, docs, nothing):
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(100, 1), (101, 2)}  # 102 has a question without its answer
     assert set(by_id(decontamination.without_leaks(leaky, bench))) == set(range(len(TEXTS))) | {102, 103}
     assert decontamination.benchmark_leaks(nothing, bench).count() == 0
+    short = spark.createDataFrame([(8, "Yes."), (9, None), (10, prose(9, 5))], "item_id long, text string")
+    assert {r["item_id"] for r in decontamination.benchmark_leaks(leaky, short).collect()} == {10}
+    assert {r["item_id"] for r in decontamination.too_short(short).collect()} == {8, 9}
     assert decontamination.benchmark_leaks(leaky, bench.limit(0)).count() == 0
 
 

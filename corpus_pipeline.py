@@ -7,11 +7,13 @@ stage that fails can be repeated from its predecessor's result.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.llm import decontamination, line_frequency, line_templates, packing, simhash
-from ledgerwatch.llm.shared import documents, shared_folder
+from ledgerwatch.llm.shared import documents
+from ledgerwatch.session import ensure_checkpoint_dir
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -49,10 +51,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents table; their results stay in the session's shared folder."""
-    docs, folder = documents(spark, data_dir), shared_folder(spark, "corpus")
+    """Apply all stages to the documents table; their results stay in the session's checkpoint folder."""
+    docs, folder = documents(spark, data_dir), f"{ensure_checkpoint_dir(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}"
     for number, (_, stage) in enumerate(STAGES):
-        path = f"file://{folder}/stage-{number}"
+        path = f"{folder}/stage-{number}"
         stage(spark, docs, data_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

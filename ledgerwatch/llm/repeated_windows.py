@@ -136,8 +136,9 @@ def pack_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for doc, text, kmers in zip(batch["doc_id"], batch["text"], batch["kmers"], strict=True):
-            packed = words_of(kmers, text)
-            rows += [(k["minimiser"], k["digest"], k["windows"], doc, p) for k, p in zip(kmers, packed, strict=True)]
+            if kmers is not None:
+                packed = words_of(kmers, text)
+                rows += [(k["minimiser"], k["digest"], k["windows"], doc, p) for k, p in zip(kmers, packed, strict=True)]
         yield pd.DataFrame(rows, columns=[*KEY, "doc_id", "packed"])
 
 
@@ -177,7 +178,8 @@ def without_repeated_windows(docs: DataFrame, bucket_windows: int = 1_000_000) -
 
     def strings(kmers: DataFrame) -> DataFrame:
         own = kmers.groupBy("doc_id", "version").agg(F.collect_list(F.struct("start", *KEY)).alias("kmers"))
-        rows = texts.join(own, ["doc_id", "version"]).select("doc_id", "text", "kmers")
+        # A left join, like the last one, so that both share one shuffle of the texts.
+        rows = texts.join(own, ["doc_id", "version"], "left").select("doc_id", "text", "kmers")
         return rows.mapInPandas(pack_strings, "minimiser long, digest long, windows int, doc_id long, packed binary")
 
     # Counted with copies, so a bucket may be spread needlessly, but never kept whole wrongly.

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.operators.account_keys import account_keys, both_ends
+
 STEPS = 5  # between two checkpoints
 
 
@@ -20,13 +22,13 @@ def alert_proximity(ledger: DataFrame, alerts: DataFrame, jump: float = 0.15, er
     ends when that is at most the share ``error`` of every score.
     """
     stay = 1 - jump
-    rows = ledger.filter("to_acct is not null and from_acct <> to_acct").groupBy("from_acct", "to_acct").count()
-    both = rows.union(rows.select("to_acct", "from_acct", "count")).toDF("acct", "partner", "n")
+    accounts, key = account_keys(both_ends(ledger).union(alerts.select("acct")))
+    rows = ledger.filter("to_acct is not null and from_acct <> to_acct").groupBy(key("from_acct").alias("acct"), key("to_acct").alias("partner")).count()
+    both = rows.union(rows.select("partner", "acct", "count")).toDF("acct", "partner", "n")
     links = both.groupBy("acct", "partner").agg(F.sum("n").alias("n")).checkpoint()
     degrees = links.groupBy("acct").agg(F.sum("n").alias("degree"))
-    starts = alerts.select("acct").distinct().withColumn("start", F.lit(1.0))
-    named = ledger.select("from_acct").union(ledger.select("to_acct")).toDF("acct").union(alerts.select("acct"))
-    state = named.filter("acct is not null").distinct().join(degrees, "acct", "left").join(starts, "acct", "left")
+    starts = alerts.select(key("acct").alias("acct")).distinct().withColumn("start", F.lit(1.0))
+    state = accounts.select(F.col("key").alias("acct")).join(degrees, "acct", "left").join(starts, "acct", "left")
     state = state.select("acct", F.coalesce("degree", F.lit(0)).alias("degree"), F.coalesce("start", F.lit(0.0)).alias("visits"))
     state = state.withColumn("total", F.col("visits")).checkpoint()
     reached = 0
@@ -44,4 +46,5 @@ def alert_proximity(ledger: DataFrame, alerts: DataFrame, jump: float = 0.15, er
             break
         reached = seen
     total = state.agg(F.sum("total")).first()[0]
-    return state.select("acct", (F.col("total") / (total or 1.0)).alias("score")).filter(F.lit(bool(total)))
+    scores = state.select(F.col("acct").alias("key"), (F.col("total") / (total or 1.0)).alias("score"))
+    return accounts.join(scores, "key").select("acct", "score").filter(F.lit(bool(total)))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.operators.account_keys import account_keys, both_ends
+
 
 def money_trail(ledger: DataFrame, alerts: DataFrame, days_before: int = 30) -> DataFrame:
     """Every account that money from an alerted account could have reached: acct, hops, first_day.
@@ -18,20 +20,21 @@ def money_trail(ledger: DataFrame, alerts: DataFrame, days_before: int = 30) ->
     first day moved in the round before, so the work shrinks as days settle.
     """
     moves = ledger.filter("to_acct is not null and to_acct <> from_acct")
-    moves = moves.select("from_acct", "to_acct", "txn_date").distinct().checkpoint()
+    accounts, key = account_keys(both_ends(ledger).union(alerts.select("acct")))
+    moves = moves.select(key("from_acct").alias("payer"), key("to_acct").alias("payee"), "txn_date").distinct().checkpoint()
     first = (F.min("event_date") - days_before).alias("first_day")
-    reached = alerts.groupBy("acct").agg(first).select("acct", F.lit(0).alias("hops"), "first_day", F.lit(True).alias("moved")).checkpoint()
+    reached = alerts.groupBy(key("acct").alias("key")).agg(first).select("key", F.lit(0).alias("hops"), "first_day", F.lit(True).alias("moved")).checkpoint()
     hops = 0
     while not reached.filter("moved").isEmpty():
         hops += 1
-        payers = reached.filter("moved").select(F.col("acct").alias("from_acct"), "first_day")
-        arrivals = moves.join(payers, "from_acct").filter("txn_date >= first_day")
-        arrivals = arrivals.groupBy(F.col("to_acct").alias("acct")).agg(F.min("txn_date").alias("day"))
-        reached = reached.join(arrivals, "acct", "full").select(
-            "acct",
+        payers = reached.filter("moved").select(F.col("key").alias("payer"), "first_day")
+        arrivals = moves.join(payers, "payer").filter("txn_date >= first_day")
+        arrivals = arrivals.groupBy(F.col("payee").alias("key")).agg(F.min("txn_date").alias("day"))
+        reached = reached.join(arrivals, "key", "full").select(
+            "key",
             F.coalesce("hops", F.lit(hops)).alias("hops"),
             F.least("first_day", "day").alias("first_day"),
             F.coalesce(F.col("day") < F.col("first_day"), F.col("first_day").isNull()).alias("moved"),
         )
         reached = reached.checkpoint()
-    return reached.drop("moved")
+    return accounts.join(reached, "key").select("acct", "hops", "first_day")

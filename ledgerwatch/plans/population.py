@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.operators.account_keys import account_keys, both_ends
 from ledgerwatch.operators.derived import RELATIVE_COLUMNS
 from ledgerwatch.operators.ledger import prepare_ledger
 from ledgerwatch.operators.summaries import summarize
@@ -42,6 +43,8 @@ def population_drift(ledger: DataFrame, days: int = 30) -> DataFrame:
     rows if either day has no account.
     """
     last = ledger.agg(F.max("txn_date")).first()[0]
+    _, key = account_keys(both_ends(ledger))
+    ledger = ledger.withColumns({side: key(side) for side in ("from_acct", "to_acct")})  # features only tell accounts apart
     both = [quantiles_on(ledger, day) for day in (last - days, last)] if last is not None else [None]
     rows = []
     if None not in [x if x is None else 0 for x in both]:

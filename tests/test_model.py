@@ -3,13 +3,14 @@
 import math
 
 import numpy as np
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators.boosting import TreeParams, fit, patience_best_round
 from ledgerwatch.operators.ranking import top_count
 from ledgerwatch.plans.features import MODEL_FEATURES, feature_matrices
 from ledgerwatch.plans.evaluation import GROUPS, ablation, backtest, explain_flags
-from ledgerwatch.plans.model import BoostingParams, final_tree_count, model_inputs, numeric_feature
+from ledgerwatch.plans.model import BoostingParams, final_tree_count, model_inputs, numeric_feature, one_task_each
 from ledgerwatch.plans.scoring_run import alert_scoring_run, train_and_flag
 from ledgerwatch.plans.tuning import SETTINGS, tune
 from ledgerwatch.sources.decisions import read_decisions, write_decisions
@@ -135,6 +136,31 @@ def test_penalties_and_limits_of_a_single_tree():
     assert not np.array_equal(only_tree(row_share=0.9).value, only_tree().value)
 
 
+def test_each_model_has_its_own_task(spark):
+    rows = spark.range(20_000).withColumn("model", F.explode(F.sequence(F.lit(0), F.lit(4))))
+    tasks = one_task_each(rows, 5).groupBy("model").applyInPandas(
+        lambda found: found[["model"]].head(1).assign(task=TaskContext.get().partitionId()), "model int, task int"
+    )
+    assert len({r["task"] for r in tasks.collect()}) == 5
+
+
+def test_equal_splits_go_to_the_first_column():
+    rng = np.random.default_rng(3)
+    values = rng.normal(size=(3000, 3)).round(1)
+    labels = (values.sum(1) + rng.normal(size=3000) > 0).astype(float)
+    # The last columns split rows exactly as the first do, so they add nothing.
+    trees, _ = fit(np.hstack([values, -values]), labels, rng.random(3000), 20, TreeParams(column_share=1.0))
+    assert np.isfinite(trees.threshold).sum() > 200 and trees.feature.max() < 3
+
+
+def test_log_odds_are_the_mean_plus_all_contributions():
+    rng = np.random.default_rng(4)
+    rows = rng.normal(size=(500, 4))
+    trees, _ = fit(rows, (rows[:, 0] > rows[:, 1]).astype(float), np.ones(500), 30, TreeParams())
+    moved = trees.base + trees.value[:, 0].sum() + trees.contributions(rows).sum(1)
+    assert np.allclose(trees.log_odds(rows, block=64), moved, rtol=0, atol=1e-9)
+
+
 def test_booster_learns_and_stops():
     rng = np.random.default_rng(1)
     rows = rng.normal(size=(600, 5))

@@ -21,7 +21,7 @@ POINTS = 500
 def quantiles_on(ledger: DataFrame, day: int) -> list[np.ndarray] | None:
     """For each feature ``POINTS`` evenly spread quantiles over all accounts as of ``day``, then median and 95th percentile."""
     past = ledger.filter(F.col("txn_date") <= day)
-    keys = own_accounts(past).withColumn("event_date", F.lit(day).cast("long")).checkpoint()
+    keys = own_accounts(past).select("acct", F.lit(day).cast("long").alias("event_date")).checkpoint()
     rows = model_inputs(key_features(summarize(prepare_ledger(past)).checkpoint(), keys), FEATURES)
     shares = F.array(*[F.lit((k + 0.5) / POINTS) for k in range(POINTS)], F.lit(0.5), F.lit(0.95))
     found = rows.agg(*[F.percentile_approx(F.round(name, 4), shares, 20 * POINTS).alias(name) for name in FEATURES]).first()

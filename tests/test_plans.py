@@ -1,5 +1,8 @@
 """Plan shape of the feature computation: built-ins only, no pair explosion."""
 
+import pytest
+from pyspark.errors import PySparkException
+
 from ledgerwatch.operators.flows import flow_amounts
 from ledgerwatch.operators.ledger import horizon_value, prepare_ledger
 from ledgerwatch.operators.observations import observation_keys
@@ -38,3 +41,22 @@ def test_amounts_alone_need_no_counterparties(spark):
     keys = observation_keys(alerts(spark, [("A", 40)]), candidates(spark, [("B", 0)]), horizon_value(tx))
     plan = _plan(flow_amounts(summarize(prepare_ledger(tx)).checkpoint(), keys))
     assert "counterparty" not in plan
+
+
+def test_transfers_between_other_accounts_are_summed_up_without_names(spark):
+    others = [(f"P{k}", "01", f"Q{k}", "01", "N", 5.0, 30, "08:00:00", "TWD") for k in range(50)]
+    tx = prepare_ledger(ledger(spark, BOUNDARY_LEDGER + others))
+    keys = spark.createDataFrame([("A", 40), ("B", 45), ("Z", 40)], "acct string, event_date long")
+    narrow, whole = summarize(tx, keys), summarize(tx)
+    assert whole.pairs.count() - narrow.pairs.count() == len(others) - 1
+    assert {row["holder"] for row in narrow.hours.collect()} == {"A", "B"}
+    found, expected = (sorted(key_features(days.checkpoint(), keys).collect()) for days in (narrow, whole))
+    assert len(found) == 3 and found == expected
+    assert summarize(tx, keys, most_accounts=2).pairs.count() == whole.pairs.count()
+
+
+def test_malformed_time_between_other_accounts_still_stops_the_job(spark):
+    bad = ("P", "01", "Q", "01", "N", 5.0, 30, "9:30:00", "TWD")
+    keys = spark.createDataFrame([("A", 40)], "acct string, event_date long")
+    with pytest.raises(PySparkException, match="malformed txn_time"):
+        summarize(prepare_ledger(ledger(spark, [*BOUNDARY_LEDGER, bad])), keys).checkpoint()

@@ -7,7 +7,9 @@ from ledgerwatch.operators.flows import flow_amounts
 from ledgerwatch.operators.ledger import horizon_value, prepare_ledger
 from ledgerwatch.operators.observations import observation_keys
 from ledgerwatch.operators.summaries import summarize
+from ledgerwatch.plans import scoring_run
 from ledgerwatch.plans.features import feature_matrices, key_features
+from ledgerwatch.plans.scoring_run import checkpointed_matrices
 from tests.ledgers import BOUNDARY_LEDGER, alerts, candidates, ledger
 
 
@@ -60,3 +62,19 @@ def test_malformed_time_between_other_accounts_still_stops_the_job(spark):
     keys = spark.createDataFrame([("A", 40)], "acct string, event_date long")
     with pytest.raises(PySparkException, match="malformed txn_time"):
         summarize(prepare_ledger(ledger(spark, [*BOUNDARY_LEDGER, bad])), keys).checkpoint()
+
+
+def test_points_meet_transfers_by_short_keys(spark, monkeypatch):
+    seen = []
+
+    def recorded(days, points):
+        seen.extend([days.pairs, days.hours, points])
+        return key_features(days, points)
+
+    monkeypatch.setattr(scoring_run, "key_features", recorded)
+    tx, own = ledger(spark, BOUNDARY_LEDGER), candidates(spark, [("A", 0), ("B", 0), ("Z", 0)])
+    found = checkpointed_matrices(tx, alerts(spark, [("A", 40)]), own)
+    assert len(seen) == 3 and "string" not in {kind for df in seen for _, kind in df.dtypes}
+    expected = feature_matrices(tx, alerts(spark, [("A", 40)]), own)
+    for one, other in ((found.train, expected.train), (found.predict, expected.predict)):
+        assert sorted(one.collect()) == sorted(other.collect())

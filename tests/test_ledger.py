@@ -10,7 +10,7 @@ from ledgerwatch.sources import read_alerts, read_candidates, read_decisions, re
 from tests.ledgers import ledger
 
 
-@pytest.mark.parametrize("time", ["9:30:00", "", "x", "7\n", "-1"])
+@pytest.mark.parametrize("time", ["9:30:00", "", "x", "7\n", "-1", "1x:00:00", "٠٩:00:00"])
 def test_malformed_hour_fails_the_job(spark, time):
     df = ledger(spark, [("A", "01", "B", "01", "N", 1.0, 1, time, "TWD")])
     with pytest.raises(Exception, match="malformed txn_time"):

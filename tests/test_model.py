@@ -6,7 +6,7 @@ import numpy as np
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators.boosting import TreeParams, fit, patience_best_round
+from ledgerwatch.operators.boosting import TreeParams, fit, patience_best_round, without_count
 from ledgerwatch.operators.ranking import top_count
 from ledgerwatch.plans.features import MODEL_FEATURES, feature_matrices
 from ledgerwatch.plans.evaluation import GROUPS, ablation, backtest, explain_flags
@@ -202,3 +202,10 @@ def test_decisions_keep_the_exact_account(spark, tmp_path):
     write_decisions(rows, str(tmp_path / "out"))
     back = [tuple(r) for r in read_decisions(spark, str(tmp_path / "out")).collect()]
     assert back == sorted((a, i % 2) for i, a in enumerate(accts))
+
+
+def test_weights_are_told_apart_from_the_count_exactly():
+    rng = np.random.default_rng(0)
+    for unit in (2.0**-40, 1.0, 2.0**12):
+        weights, counts = np.floor(rng.random(1000) * 2**30) * unit / 2**30, rng.integers(0, 2**20, 1000)
+        assert (without_count(weights + counts * unit, unit) == weights).all()

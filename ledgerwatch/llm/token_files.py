@@ -49,13 +49,13 @@ def packed(ids: np.ndarray, start: int, share: float) -> tuple[bytes, np.ndarray
     low: list[bytes] = [b""] * len(blocks)
     for bits in np.unique(width):
         own = np.flatnonzero(width == bits)
-        planes = (rest[own, :, None] >> np.arange(bits, dtype="<u4")).astype("u1") & 1
-        for k, row in zip(own, np.packbits(planes.reshape(len(own), -1), axis=1), strict=True):
-            low[k] = row.tobytes()
-    out = []
-    for k, row in enumerate(high):
-        at = np.flatnonzero(row)
-        out.append(low[k] + at.astype("u1").tobytes() + row[at].astype("<u4").tobytes())
+        planes = np.unpackbits(rest[own].view("u1").reshape(len(own), SIZE, 4), axis=2, count=int(bits), bitorder="little")
+        data, size = np.packbits(planes.reshape(len(own), -1), axis=1).tobytes(), int(bits) * SIZE // 8
+        for n, k in enumerate(own.tolist()):
+            low[k] = data[n * size : (n + 1) * size]
+    block, at = np.nonzero(high)
+    places, remaining, stops = at.astype("u1").tobytes(), high[block, at].astype("<u4").tobytes(), np.cumsum(table["exceptions"], dtype=int).tolist()
+    out = [own + places[a:b] + remaining[4 * a : 4 * b] for own, a, b in zip(low, [0, *stops], stops, strict=False)]
     table["start"] = start + np.cumsum([0, *map(len, out[:-1])])
     return b"".join(out), table
 
@@ -67,13 +67,17 @@ def unpacked(data: bytes | memoryview, table: np.ndarray) -> np.ndarray:
     for bits in np.unique(table["width"]):
         own, size = np.flatnonzero(table["width"] == bits), int(bits) * SIZE // 8
         if bits:
-            planes = np.unpackbits(data[starts[own, None] + np.arange(size)], axis=1).reshape(len(own), SIZE, bits)
-            for bit in range(bits):
-                ids[own] |= planes[:, :, bit].astype("<u4") << np.uint32(bit)
-    for k in np.flatnonzero(table["exceptions"]):
-        n, at = int(table["exceptions"][k]), starts[k] + int(table["width"][k]) * SIZE // 8
-        high = data[at + n : at + 5 * n].view("<u4")
-        ids[k, data[at : at + n]] |= high << np.uint32(table["width"][k])
+            wide = -(-int(bits) // 8)  # bytes that hold so many bits
+            planes = np.zeros((len(own), SIZE, 8 * wide), "u1")
+            planes[:, :, :bits] = np.unpackbits(data[starts[own, None] + np.arange(size)], axis=1).reshape(len(own), SIZE, bits)
+            found = np.zeros((len(own), SIZE, 4), "u1")
+            found[:, :, :wide] = np.packbits(planes.ravel(), bitorder="little").reshape(len(own), SIZE, wide)
+            ids[own] = found.view("<u4")[:, :, 0]
+    n = table["exceptions"].astype(np.int64)
+    block, nth = np.repeat(np.arange(len(n)), n), np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    at = (starts + table["width"].astype(np.int64) * SIZE // 8)[block]
+    high = data[(at + n[block] + 4 * nth)[:, None] + np.arange(4)].view("<u4")[:, 0]
+    ids[block, data[at + nth]] |= high << table["width"][block].astype("<u4")
     return (ids + table["least"][:, None]).ravel()
 
 

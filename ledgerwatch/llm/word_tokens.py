@@ -46,7 +46,7 @@ class WordTokens(dict):
         """Encode new words many at a time; those with marks or a line end are put together from their parts."""
         whole, parted = [], []
         for word in words:
-            parts = PARTS.fullmatch(word)
+            parts = None if word.isalpha() else PARTS.fullmatch(word)
             if parts and len(parts[1]) < len(word):
                 parted.append((word, *parts.groups()))
             elif not word or word[0].isspace():

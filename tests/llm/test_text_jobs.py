@@ -82,6 +82,16 @@ def test_blocks_hold_any_ids(top):
     assert (token_files.unpacked(data, table)[:1000] == ids).all()
 
 
+def test_blocks_of_every_width_keep_their_ids_and_exceptions():
+    rng = np.random.default_rng(0)
+    blocks = [rng.integers(0, 2**width, token_files.SIZE, np.uint64).astype("<u4") for width in range(33)]
+    for block in blocks[:32]:
+        block[[3, 200]] = 2**32 - 1, 0
+    data, table = token_files.packed(np.concatenate(blocks), 0, 0.95)
+    assert table["width"].tolist() == list(range(33)) and set(table["exceptions"][:32].tolist()) == {1}
+    assert (token_files.unpacked(data, table) == np.concatenate(blocks)).all()
+
+
 def least_bins(lengths, room):
     """The fewest sequences, by trying all placements."""
     best = [len(lengths)]
